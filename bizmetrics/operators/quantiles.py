@@ -5,11 +5,11 @@ Exact quantiles interpolate linearly between neighbouring values (the
 
 * ``percentile`` aggregates: one pass, partial aggregation on the map
   side, but the final buffer of one group holds its distinct values.
-* ``bucketed`` selection for very large or skewed groups: a mergeable
-  sketch (``percentile_approx``) cuts each group into value ranges, the
-  range holding each wanted rank is found from range counts, and only the
-  rows of that narrow range are ranked exactly.  No task ever holds a
-  whole group, so a key with a third of all rows is split like any other.
+* ``ranked`` selection for very large or skewed groups: rows are range
+  partitioned and sorted on (group, value), per-partition counts turn
+  positions into ranks, and only rows at the wanted ranks are picked.  No
+  task ever holds a whole group, so a key with a third of all rows is
+  split like any other.
 """
 
 from __future__ import annotations
@@ -33,81 +33,63 @@ def approx(col: str | Column, p: float | Sequence[float], accuracy: int = 10000)
     return F.percentile_approx(c.cast("double"), probs, accuracy)
 
 
-def bucketed_exact(
+def ranked_exact(
     df: DataFrame,
     value: str,
     by: Sequence[str],
     probs: dict[str, float],
-    buckets: int = 1000,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles per group without holding any group in one task.
 
-    Returns one row per group of ``by`` with a column per entry of ``probs``.
-    NULL values are skipped; a group without values is absent.
+    Rows are range-partitioned and sorted on (group, value), so a hot group
+    is spread over many tasks.  Per (partition, group) row counts give each
+    row's rank in its group; only rows at the wanted ranks are kept.
+    Returns one row per group with a column per entry of ``probs``; NULL
+    values are skipped and a group without values is absent.  Groups are
+    carried as one struct key, so NULL group values match each other.
     """
-    by = list(by)
-    keys = [F.col(k) for k in by]
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    from .. import session
 
-    cuts = [i / buckets for i in range(1, buckets)]
-    sketch = vals.groupBy(*by).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", cuts, 10 * buckets).alias("_cuts"),
+    by = list(by)
+    spark = df.sparkSession
+    session.ensure_checkpoint_dir(spark)
+    gkey = F.struct(*[F.col(k) for k in by]) if by else F.struct(F.lit(0).alias("_all"))
+    vals = df.select(gkey.alias("_g"), F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull()
     )
-    # the two ranks needed for each probability (0-based), and interpolation weight
-    targets = []
-    for name, p in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        targets.append(
-            F.struct(
-                F.lit(name).alias("name"),
-                F.floor(pos).cast("long").alias("lo"),
-                F.ceil(pos).cast("long").alias("hi"),
-                (pos - F.floor(pos)).alias("frac"),
-            )
-        )
-    sketch = sketch.withColumn("_t", F.array(*targets))
-
-    # bucket of each value: number of cut points strictly below it
-    joined = vals.join(sketch.select(*by, "_cuts"), on=_null_safe(by, vals, sketch), how="inner")
-    joined = joined.select(
-        *[vals[k].alias(k) for k in by],
-        "_v",
-        F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b"),
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # the range layout must be identical for every later use: materialise it once
+    ranged = (
+        vals.repartitionByRange(n, "_g", "_v")
+        .sortWithinPartitions("_g", "_v")
+        .select("_g", "_v", F.spark_partition_id().alias("_p"),
+                F.monotonically_increasing_id().alias("_m"))
+        .checkpoint()
     )
-    per_bucket = joined.groupBy(*by, "_b").agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-
-    wanted = sketch.select(*by, F.explode("_t").alias("t")).select(
-        *by, "t.name", "t.frac", F.explode(F.array("t.lo", "t.hi")).alias("rank")
+    parts = ranged.groupBy("_g", "_p").agg(F.count("*").alias("_c"), F.min("_m").alias("_m0"))
+    before = Window.partitionBy("_g").orderBy("_p")
+    parts = parts.withColumns({
+        "_before": F.coalesce(F.sum("_c").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_n": F.sum("_c").over(Window.partitionBy("_g")),
+    })
+    targets = F.array(*[
+        F.struct(F.lit(name).alias("name"), ((F.col("_n") - 1) * F.lit(float(p))).alias("pos"))
+        for name, p in probs.items()
+    ])
+    wanted = parts.where(F.col("_before") == 0).select("_g", F.explode(targets).alias("t")).select(
+        "_g", F.col("t.name").alias("name"), (F.col("t.pos") - F.floor("t.pos")).alias("frac"),
+        F.explode(F.array_distinct(F.array(
+            F.floor("t.pos").cast("long"), F.ceil("t.pos").cast("long")))).alias("rank"),
     )
-    wanted = wanted.join(per_bucket, on=_null_safe(by, wanted, per_bucket), how="inner").where(
+    located = wanted.join(parts, "_g").where(
         (F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_c"))
-    ).select(*[wanted[k].alias(k) for k in by], "name", "frac", "rank", "_b", "_before")
-
-    needed = wanted.select(*by, "_b").distinct()
-    rows = joined.join(needed, on=_null_safe(by, joined, needed), how="left_semi")
-    wr = Window.partitionBy(*by, "_b").orderBy("_v")
-    rows = rows.withColumn("_r", F.row_number().over(wr) - 1)
-
-    cond = _null_safe(by, wanted, rows) + [
-        wanted["_b"] == rows["_b"],
-        (wanted["rank"] - wanted["_before"]) == rows["_r"],
-    ]
-    picked = wanted.join(rows, on=cond, how="inner").select(
-        *[wanted[k].alias(k) for k in by], "name", "frac", "rank", rows["_v"]
-    )
-
-    lohi = picked.groupBy(*by, "name").agg(
+    ).select("_g", "name", "frac", "rank", "_p", (F.col("_m0") + F.col("rank") - F.col("_before")).alias("_m"))
+    picked = located.join(ranged.select("_p", "_m", "_v"), ["_p", "_m"])
+    lohi = picked.groupBy("_g", "name").agg(
         F.min_by("_v", "rank").alias("_lo"),
         F.max_by("_v", "rank").alias("_hi"),
         F.first("frac").alias("_f"),
-    )
-    lohi = lohi.withColumn("_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f"))
-    out = lohi.groupBy(*by).pivot("name", list(probs)).agg(F.first("_q"))
-    return out
-
-
-def _null_safe(by, left, right):
-    return [left[k].eqNullSafe(right[k]) for k in by]
+    ).withColumn("_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f"))
+    wide = lohi.groupBy("_g").pivot("name", list(probs)).agg(F.first("_q"))
+    return wide.select(*[F.col(f"_g.{k}").alias(k) for k in by], *list(probs))
