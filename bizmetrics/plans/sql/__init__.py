@@ -1,12 +1,16 @@
-"""DuckDB statements of the reports whose results SQL can state exactly."""
+"""DuckDB statements of the reports whose results SQL can state exactly.
+
+Each statement reads the raw tables, registered as views under their
+own names, and restates a report independently of its Spark code.
+"""
 
 from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from . import property
+    from . import funding, game, marketing, property
 
     out: dict[str, str] = {}
-    for module in (property,):
+    for module in (property, game, funding, marketing):
         out.update(module.ORACLES)
     return out

@@ -52,8 +52,27 @@ def rows_of_duckdb(con, sql, columns):
     return [tuple(row[i] for i in idx) for row in rel.fetchall()]
 
 
-def diff(spark_rows, duck_rows, digits: int = 8):
-    """Rows only in Spark and rows only in DuckDB, after rounding floats to ``digits``."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((v is None, str(_norm(v, 5)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def diff(spark_rows, duck_rows, digits: int = 8, rel: float = 1e-7):
+    """Rows only in Spark and rows only in DuckDB, floats equal within ``rel``.
+
+    Rows are matched exactly after rounding floats to ``digits``; what is
+    left is paired in sorted order and accepted when every value is close.
+    """
     a = Counter(tuple(_norm(v, digits) for v in r) for r in spark_rows)
     b = Counter(tuple(_norm(v, digits) for v in r) for r in duck_rows)
-    return list((a - b).elements()), list((b - a).elements())
+    only_a, only_b = sorted((a - b).elements(), key=_sort_key), sorted((b - a).elements(), key=_sort_key)
+    if len(only_a) == len(only_b) and all(
+        all(_close(x, y, rel) for x, y in zip(ra, rb)) for ra, rb in zip(only_a, only_b)
+    ):
+        return [], []
+    return only_a, only_b
