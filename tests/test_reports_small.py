@@ -125,7 +125,7 @@ def test_order_feed_applied_twice_or_reordered_gives_same_table(spark, scratch_d
 def test_locality_spellings_collapse(spark, scratch_dir):
     # made-up spellings of one settlement: case, spaces, ё/е, decomposed ё, settlement kinds
     names = ["посёлок Ёлкино", "поселок  Елкино ", "ДЕРЕВНЯ ЕЛКИНО", "городской посёлок Елкино",
-             "посёлок Ёлкино", "поселок городского типа Елкино", "  ", None]
+             "посе\u0308лок Е\u0308лкино", "поселок городского типа Елкино", "  ", None]
     flats = [dict(listing_id=i, total_images=1, last_price=1e6, total_area=50.0, first_day_exposition="2018-01-01T00:00:00",
                   rooms=1, floor=1, studio=False, open_plan=False, locality_name=n) for i, n in enumerate(names)]
     root = write_tables(spark, scratch_dir, {"flat_listings": flats})
