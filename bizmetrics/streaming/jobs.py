@@ -52,12 +52,37 @@ def _run(writer, trigger: dict | None, name: str):
     return query
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+# a large day is written by up to this many tasks
+DAY_SPREAD = 4
+
+
+def _clustered(df: DataFrame, partition: str, spread: list[str] | None) -> DataFrame:
+    """Gather each output partition's rows into few tasks before a partitioned write.
+
+    Without this every task writes a file for every day it holds.  With
+    ``spread`` the rows are hashed on the partition value and a salt taken
+    from the ``spread`` columns, so a large day is split over
+    ``DAY_SPREAD`` tasks; without it each day goes to one task, which suits
+    tables of a few rows per day.  Hashing needs no sampling pass, so the
+    micro-batch behind ``df`` is computed only once.
+    """
+    if spread:
+        salt = F.pmod(F.xxhash64(*spread), F.lit(DAY_SPREAD))
+        return df.repartition(F.col(partition), salt)
+    return df.repartition(partition)
+
+
+def _overwrite_partitions(df: DataFrame, path: str, partition: str, spread: list[str] | None = None) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_clustered(df, partition, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
+def _write_batch(df: DataFrame, path: str, partition: str, spread: list[str]) -> None:
+    """Write one micro-batch's rows to their own folder, replacing an earlier attempt."""
+    _clustered(df, partition, spread).write.mode("overwrite").partitionBy(partition).parquet(path)
+
+
 def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -125,14 +150,17 @@ def run_visits_ingest(spark: SparkSession, source: str, table: str, checkpoint:
     keys = ["user_id", "session_start"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("day", F.to_date("session_start"))
+        # the stateful batch is used three times below; compute it once
+        fresh = batch.withColumn("day", F.to_date("session_start")).persist()
+        merged = fresh
         current = _read_or_none(batch.sparkSession, table, None)
         if current is not None:
-            days = batch.select("day").distinct()
-            kept = current.join(days, "day", "left_semi").join(batch.select(*keys), keys, "left_anti")
-            batch = kept.unionByName(batch.select(*kept.columns))
+            days = fresh.select("day").distinct()
+            kept = current.join(days, "day", "left_semi").join(fresh.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(fresh.select(*kept.columns))
         # materialise before overwriting partitions that were just read
-        _overwrite_partitions(batch.checkpoint(), table, "day")
+        _overwrite_partitions(merged.checkpoint(), table, "day", keys)
+        fresh.unpersist()
 
     writer = session_state(read_feed(spark, source, "site_visits", files_per_batch)).writeStream.outputMode(
         "update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
@@ -160,8 +188,13 @@ def run_daily_active_users(spark: SparkSession, source: str, table: str, checkpo
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("day").parquet(f"{distinct_path}/batch={batch_id}")
-        days = batch.select("day").distinct()
+        written = f"{distinct_path}/batch={batch_id}"
+        _write_batch(batch, written, "day", ["user_id"])
+        # touched days come from the written folder, so the stateful batch runs once
+        days = _read_or_none(spark_, written, "day date")
+        if days is None:
+            return
+        days = days.distinct()
         seen = spark_.read.parquet(distinct_path).join(days, "day", "left_semi")
         daily = seen.groupBy("day").agg(
             F.count_distinct("user_id").alias("dau"), F.count(F.lit(1)).alias("sessions")
@@ -178,19 +211,23 @@ _ORDER_STATE = "updated_at timestamp_ntz, revenue double, status string, ordered
 _DELTAS = "order_id long, hour timestamp_ntz, orders long, revenue decimal(38,10)"
 
 
-def _version_key(row) -> tuple:
-    rev = row["revenue"]
-    has = rev is not None and not pd.isna(rev)
-    return (pd.Timestamp(row["updated_at"]), has, float(rev) if has else 0.0, row["status"] or "")
+def _has_revenue(rev) -> bool:
+    return rev is not None and rev == rev  # NaN is the only value unequal to itself
+
+
+def _version_key(version: tuple) -> tuple:
+    """Order of versions: later update, then a known revenue, larger revenue, status."""
+    updated_at, rev, status, _ = version
+    has = _has_revenue(rev)
+    return (pd.Timestamp(updated_at), has, float(rev) if has else 0.0, status or "")
 
 
-def _paid(row) -> bool:
-    rev = row["revenue"]
-    return row["status"] == "paid" and rev is not None and not pd.isna(rev)
+def _paid(version: tuple) -> bool:
+    return version[2] == "paid" and _has_revenue(version[1])
 
 
-def _hour(row):
-    return pd.Timestamp(row["ordered_at"]).floor("h").to_pydatetime()
+def _hour(version: tuple):
+    return pd.Timestamp(version[3]).to_pydatetime().replace(minute=0, second=0, microsecond=0)
 
 
 def _money(value) -> Decimal:
@@ -199,33 +236,42 @@ def _money(value) -> Decimal:
 
 
 def _order_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each order's current version; emit hourly deltas when it changes."""
+    """Keep each order's current version; emit hourly deltas when it changes.
+
+    A version is the tuple (updated_at, revenue, status, ordered_at).  Rows
+    are read column-wise, since building a dict or frame per row costs far
+    more than the comparison itself.
+    """
     (order_id,) = key
-    best = None
-    if state.exists:
-        u, r, s, o = state.get
-        best = {"updated_at": u, "revenue": r, "status": s, "ordered_at": o}
-    old = best
+    old = tuple(state.get) if state.exists else None
+    best, best_key = old, (_version_key(old) if old is not None else None)
     for pdf in batches:
-        for row in pdf.to_dict("records"):
-            if best is None or _version_key(row) > _version_key(best):
-                best = row
+        for version in zip(pdf["updated_at"].tolist(), pdf["revenue"].tolist(),
+                           pdf["status"].tolist(), pdf["ordered_at"].tolist()):
+            k = _version_key(version)
+            if best is None or k > best_key:
+                best, best_key = version, k
     if best is old:
         return
-    rev = best["revenue"]
+    updated_at, rev, status, ordered_at = best
     state.update((
-        pd.Timestamp(best["updated_at"]).to_pydatetime(),
-        None if rev is None or pd.isna(rev) else float(rev),
-        best["status"],
-        pd.Timestamp(best["ordered_at"]).to_pydatetime(),
+        pd.Timestamp(updated_at).to_pydatetime(),
+        float(rev) if _has_revenue(rev) else None,
+        status,
+        pd.Timestamp(ordered_at).to_pydatetime(),
     ))
-    rows = []
+    hours, counts, amounts = [], [], []
     if old is not None and _paid(old):
-        rows.append((order_id, _hour(old), -1, -_money(old["revenue"])))
+        hours.append(_hour(old))
+        counts.append(-1)
+        amounts.append(-_money(old[1]))
     if _paid(best):
-        rows.append((order_id, _hour(best), 1, _money(best["revenue"])))
-    if rows:
-        yield pd.DataFrame(rows, columns=["order_id", "hour", "orders", "revenue"])
+        hours.append(_hour(best))
+        counts.append(1)
+        amounts.append(_money(best[1]))
+    if hours:
+        yield pd.DataFrame({"order_id": [order_id] * len(hours), "hour": hours,
+                            "orders": counts, "revenue": amounts})
 
 
 def run_live_hourly_revenue(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -247,9 +293,13 @@ def run_live_hourly_revenue(spark: SparkSession, source: str, table: str, checkp
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        batch = batch.withColumn("day", F.to_date("hour"))
-        batch.write.mode("overwrite").partitionBy("day").parquet(f"{deltas_path}/batch={batch_id}")
-        days = batch.select("day").distinct()
+        written = f"{deltas_path}/batch={batch_id}"
+        _write_batch(batch.withColumn("day", F.to_date("hour")), written, "day", ["order_id"])
+        # touched days come from the written folder, so the stateful batch runs once
+        days = _read_or_none(spark_, written, "day date")
+        if days is None:
+            return
+        days = days.distinct()
         all_deltas = _read_or_none(spark_, deltas_path, None)
         if all_deltas is None:
             return
