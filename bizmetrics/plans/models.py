@@ -16,22 +16,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import session
 from ..sources import read_table
 from . import funding, property as prop
 
 
 def _encoded(cats: list[str], nums: list[str]) -> list:
-    stages = []
-    for c in cats:
-        stages += [
-            StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"),
-        ]
+    # one indexer and one encoder for all columns: a single pass over the rows
+    stages = [
+        StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
+                      handleInvalid="keep"),
+    ]
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + nums, outputCol="raw_features",
                                   handleInvalid="keep"))
     return stages
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Write the feature rows once to the shared folder; every fit stage reads them from there."""
+    session.ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _fill(df: DataFrame, cols: list[str], value: float = -1.0) -> DataFrame:
     """Missing numbers become ``value`` plus a 0/1 missing flag the model can use."""
     for c in cols:
@@ -144,7 +151,7 @@ def player_features(gamers: DataFrame, purchases: DataFrame) -> DataFrame:
 def payer_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each player pays real money; one fifth of players held out."""
     df = player_features(read_table(spark, root, "gamers"), read_table(spark, root, "item_purchases"))
-    df = df.withColumn("held_out", (F.xxhash64("player_id") % 5) == 0)
+    df = _materialised(df.withColumn("held_out", (F.xxhash64("player_id") % 5) == 0))
     nums = ["purchases", "amount", "items", "traded_share", "tenure_days"]
     stages = _encoded(["race", "char_class", "gender", "server"], nums) + [
         StandardScaler(inputCol="raw_features", outputCol="features"),
@@ -188,7 +195,7 @@ def startup_features(spark: SparkSession, root: str) -> DataFrame:
 
 def startup_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     """Learn closure from companies with a known outcome; score the operating ones."""
-    df = startup_features(spark, root)
+    df = _materialised(startup_features(spark, root))
     known = df.where(F.col("status").isin(funding.KNOWN_STATUSES))
     nums = ["rounds", "raised", "round_types", "acquisitions_made", "founded_year", "founded_year_missing",
             "first_round_year", "first_round_year_missing", "last_round_year", "last_round_year_missing"]
