@@ -152,15 +152,20 @@ def run_visits_ingest(spark: SparkSession, source: str, table: str, checkpoint:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # the stateful batch is used three times below; compute it once
         fresh = batch.withColumn("day", F.to_date("session_start")).persist()
-        merged = fresh
-        current = _read_or_none(batch.sparkSession, table, None)
-        if current is not None:
+        try:
+            if fresh.isEmpty():  # e.g. the batch that only advances the watermark
+                return
+            current = _read_or_none(batch.sparkSession, table, None)
+            if current is None:
+                _overwrite_partitions(fresh, table, "day", keys)
+                return
             days = fresh.select("day").distinct()
             kept = current.join(days, "day", "left_semi").join(fresh.select(*keys), keys, "left_anti")
             merged = kept.unionByName(fresh.select(*kept.columns))
-        # materialise before overwriting partitions that were just read
-        _overwrite_partitions(merged.checkpoint(), table, "day", keys)
-        fresh.unpersist()
+            # materialise before overwriting partitions that were just read
+            _overwrite_partitions(merged.checkpoint(), table, "day", keys)
+        finally:
+            fresh.unpersist()
 
     writer = session_state(read_feed(spark, source, "site_visits", files_per_batch)).writeStream.outputMode(
         "update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
