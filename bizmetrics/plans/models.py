@@ -116,7 +116,7 @@ def flat_price_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_flat_price(spark: SparkSession, root: str) -> DataFrame:
-    """Reference estimate: area times the training median price per m2 of the locality."""
+    """Baseline estimate: area times the training median price per m2 of the locality."""
     listings = prop.clean_listings(spark, root)
     train = listings.where(~held_out(F.col("listing_id")))
     loc = train.groupBy("locality").agg(F.percentile("price_per_m2", F.lit(0.5)).alias("_m"))

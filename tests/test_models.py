@@ -1,6 +1,6 @@
 """Learned models: held-out accuracy against simple baselines, and one score per row.
 
-The models have no exact answer, so they are judged on rows they were not
+The models have no exact answer, so they are checked on rows they were not
 trained on: flat prices must beat the locality median price per square
 metre, and payer scores must rank held-out payers above non-payers.
 """
