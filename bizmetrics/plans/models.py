@@ -193,17 +193,22 @@ def startup_features(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("label", (F.col("status") == "closed").cast("double"))
 
 
-def startup_outcome_model(spark: SparkSession, root: str) -> DataFrame:
-    """Learn closure from companies with a known outcome; score the operating ones."""
-    df = _materialised(startup_features(spark, root))
-    known = df.where(F.col("status").isin(funding.KNOWN_STATUSES))
+def startup_outcome_pipeline() -> Pipeline:
+    """Closure classifier over the rows of :func:`startup_features`."""
     nums = ["rounds", "raised", "round_types", "acquisitions_made", "founded_year", "founded_year_missing",
             "first_round_year", "first_round_year_missing", "last_round_year", "last_round_year_missing"]
     stages = _encoded(["category", "country"], nums) + [
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ]
-    model = Pipeline(stages=stages).fit(known)
+    return Pipeline(stages=stages)
+
+
+def startup_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn closure from companies with a known outcome; score the operating ones."""
+    df = _materialised(startup_features(spark, root))
+    known = df.where(F.col("status").isin(funding.KNOWN_STATUSES))
+    model = startup_outcome_pipeline().fit(known)
     scored = model.transform(df.where(F.col("status") == "operating"))
     return scored.select("company_id", "category", "country",
                          vector_to_array("probability")[1].alias("close_score"))

@@ -11,6 +11,7 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from bizmetrics.plans import funding, models
@@ -56,3 +57,15 @@ def test_startup_outcome_scores_every_operating_company(spark, root):
     assert scored.count() == operating.count() == scored.select("company_id").distinct().count()
     assert scored.where(F.col("close_score").isNull() | (F.col("close_score") < 0)
                         | (F.col("close_score") > 1)).count() == 0
+
+
+def test_startup_closure_ranks_held_out_companies(spark, root):
+    df = models.startup_features(spark, root).where(F.col("status").isin(funding.KNOWN_STATUSES))
+    df = df.withColumn("_held", (F.xxhash64("company_id") % 5) == 0)
+    model = models.startup_outcome_pipeline().fit(df.where(~F.col("_held")))
+    held = model.transform(df.where("_held")).select(
+        "label", vector_to_array("probability")[1].alias("rawPrediction")
+    )
+    assert held.where(F.col("label") == 1).count() > 0
+    # closure is hard to predict from funding history alone: held-out AUC is about 0.55
+    assert BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held) > 0.5
