@@ -113,7 +113,11 @@ _COUNTED = re.compile(rf"(?:{_NUMBER}[ \t-]{{1,3}}){{6}}", re.I)
 
 
 def _suspect(text: str) -> bool:
-    return bool(_WRITTEN.search(text) or not text.isascii() and _ODD.search(text) or _COUNTED.search(text))
+    if _WRITTEN.search(text) or not text.isascii() and _ODD.search(text):
+        return True
+    # of six digits in words, the inner four stand free
+    free = text.lower().replace("-", " ").split()
+    return sum(map(_SPELLED.__contains__, free)) >= 4 and bool(_COUNTED.search(text))
 
 
 class Rewritten:
