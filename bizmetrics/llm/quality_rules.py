@@ -2,7 +2,7 @@
 
 ``text_statistics`` measures a text with built-in functions only.  A
 ``Rule`` bounds the ratio of two of these statistics, and ``judge`` turns a
-table of rules into one projection that names the rules a text breaks.
+table of rules into one column expression that names the rules a text breaks.
 
 A null text counts as empty.  A ratio over nothing (no words, no lines) is
 0.  Repeated rows are judged one by one, so each gets the same verdict.
@@ -10,6 +10,7 @@ A null text counts as empty.  A ratio over nothing (no words, no lines) is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,58 +56,72 @@ RULES = (
 )
 
 
-def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
-    """Return ``row`` (the input's columns) and ``stats``, a struct of counts.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it.
 
-    ``n_repeat_words`` counts the words that lie in a window of three words
-    found at least twice in the text.  Windows are compared by 64-bit hash and
-    sorted, which keeps the work near-linear for long repetitive texts.
+    The optimizer copies a column's expression to each place that mentions the
+    column, as when it moves a filter down.  A lambda's argument is never copied.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    df = df.select(
-        F.struct("*").alias("row"),
-        body.alias("text"),
-        F.array_remove(F.split(body, f"[{SPACES}]+"), "").alias("words"),
-        F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SPACES}]")).alias("lines"),
-    )
-    following = lambda k: (F.get("words", k + 1), F.get("words", k + 2))
-    df = df.withColumn("hashes", F.sort_array(F.transform("words", lambda w, k: F.xxhash64(w, *following(k)))))
-    # most texts repeat no window, and only the others need the windows' positions
-    repeated = F.exists(F.sequence(F.lit(1), F.size("hashes")), lambda k: F.get("hashes", k) == F.get("hashes", k - 1))
-    window = lambda w, k: F.struct(F.xxhash64(w, *following(k)).alias("h"), k.alias("i"))
-    df = df.withColumn(
-        "windows", F.when(repeated, F.sort_array(F.transform("words", window))).otherwise(F.array())
-    ).drop("hashes")
-    same = lambda x, k: F.coalesce(F.get("windows", k)["h"] == x["h"], F.lit(False))
-    found = F.filter("windows", lambda x, k: same(x, k - 1) | same(x, k + 1))
-    df = df.withColumn("repeats", F.sort_array(F.transform(found, lambda x: x["i"]))).drop("windows")
-    covered = F.transform(
-        "repeats", lambda p, k: F.least(F.coalesce(F.get("repeats", k + 1) - p, F.lit(3)), F.lit(3))
-    )
-    without = lambda pattern: F.length("text") - F.length(F.regexp_replace("text", pattern, ""))
-    count = lambda values, test: F.size(F.filter(values, test))
-    stats = {
-        "n_words": F.size("words"),
-        "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": without(f"{SYMBOLS}+"),
-        "n_capitals": without(r"\p{Lu}+"),
-        "n_stop_words": count("words", lambda w: F.lower(w).isin(STOP_WORDS)),
-        "n_lines": F.size("lines"),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_ellipsis_lines": count("lines", lambda x: x.rlike(f"(\\.\\.\\.|…)[{SPACES}]*$")),
-        "n_bullet_lines": count("lines", lambda x: x.rlike(f"^[{SPACES}]*[-•*‣]")),
-        "n_repeat_words": F.aggregate(covered, F.lit(0), lambda a, x: a + x),
-    }
-    return df.select(
-        "row", F.struct(*(c.cast("long").alias(name) for name, c in stats.items())).alias("stats")
-    )
-
-
-def broken(rules: tuple[Rule, ...] = RULES, stats: str = "stats") -> Column:
-    """The names of the rules that ``stats`` breaks, as one array column."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window of three words found at least twice.
+
+    Windows are compared by 64-bit hash and sorted, which keeps the work
+    near-linear for long repetitive texts.
+    """
+    window = lambda w, k: F.xxhash64(w, F.get(words, k + 1), F.get(words, k + 2))
+    placed = lambda w, k: F.struct(window(w, k).alias("h"), k.alias("i"))
+
+    def in_repeats(windows: Column) -> Column:
+        same = lambda x, k: F.coalesce(F.get(windows, k)["h"] == x["h"], F.lit(False))
+        found = F.filter(windows, lambda x, k: same(x, k - 1) | same(x, k + 1))
+        return F.sort_array(F.transform(found, lambda x: x["i"]))
+
+    def covered(starts: Column) -> Column:
+        step = lambda p, k: F.least(F.coalesce(F.get(starts, k + 1) - p, F.lit(3)), F.lit(3))
+        return F.aggregate(F.transform(starts, step), F.lit(0), lambda total, x: total + x)
+
+    # most texts repeat no window, and only the others need the windows' places
+    unique = _let(F.transform(words, window), lambda h: F.size(F.array_distinct(h)) == F.size(h))
+    places = _let(F.sort_array(F.transform(words, placed)), in_repeats)
+    return F.when(unique, 0).otherwise(_let(places, covered))
+
+
+def text_statistics(text: Column) -> Column:
+    """A struct of counts for a text column."""
+
+    def measure(body: Column, words: Column, lines: Column) -> Column:
+        without = lambda pattern: F.length(body) - F.length(F.regexp_replace(body, F.lit(pattern), F.lit("")))
+        count = lambda values, test: F.size(F.filter(values, test))
+        stats = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": without(f"{SYMBOLS}+"),
+            "n_capitals": without(r"\p{Lu}+"),
+            "n_stop_words": count(words, lambda w: F.lower(w).isin(STOP_WORDS)),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_ellipsis_lines": count(lines, lambda x: x.rlike(f"(\\.\\.\\.|…)[{SPACES}]*$")),
+            "n_bullet_lines": count(lines, lambda x: x.rlike(f"^[{SPACES}]*[-•*‣]")),
+            "n_repeat_words": _repeated_words(words),
+        }
+        return F.struct(*(c.cast("long").alias(name) for name, c in stats.items()))
+
+    def split(body: Column) -> Column:
+        words = F.array_remove(F.split(body, f"[{SPACES}]+"), "")
+        lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
+        return _let(words, lambda w: _let(lines, lambda x: measure(body, w, x)))
+
+    return _let(F.coalesce(text, F.lit("")), split)
+
+
+def broken(stats: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The names of the rules that a struct of statistics breaks."""
 
     def test(rule: Rule) -> Column:
-        part, whole = F.col(f"{stats}.{rule.part}"), F.col(f"{stats}.{rule.whole}")
+        part, whole = stats[rule.part], stats[rule.whole]
         ratio = F.when(whole > 0, part / whole).otherwise(0.0)
         fails = F.lit(False)
         if rule.low is not None:
@@ -118,16 +133,22 @@ def broken(rules: tuple[Rule, ...] = RULES, stats: str = "stats") -> Column:
     return F.array_compact(F.array(*(test(r) for r in rules)))
 
 
-def judge(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add to ``text_statistics``: ``base_failed``, ``broken`` and ``kept``."""
-    stats = lambda name: F.col(f"stats.{name}")
-    base = (stats("n_words") < MIN_WORDS) | (
-        100 * stats("n_repeat_words") > MAX_REPEATED_PERCENT * stats("n_words")
-    )
-    df = text_statistics(df, text).withColumns({"base_failed": base, "broken": broken(rules)})
-    return df.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
+def judge(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """A struct of ``stats``, ``base_failed``, ``broken`` and ``kept`` for a text column."""
+
+    def verdict(stats: Column) -> Column:
+        base = (stats["n_words"] < MIN_WORDS) | (
+            100 * stats["n_repeat_words"] > MAX_REPEATED_PERCENT * stats["n_words"]
+        )
+        names = broken(stats, rules)
+        return F.struct(
+            stats.alias("stats"), base.alias("base_failed"), names.alias("broken"),
+            (~base & (F.size(names) == 0)).alias("kept"),
+        )
+
+    return _let(text_statistics(text), verdict)
 
 
 def keep_good(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``df`` whose text passes every rule, with their columns as they are."""
-    return judge(df, text, rules).where("kept").select("row.*")
+    return df.where(judge(F.col(text), rules)["kept"])

@@ -26,9 +26,10 @@ def tokenizer_file(name: str) -> str:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each document's text and whether it passes the quality rules."""
-    judged = quality_rules.judge(_table(spark, folder, "documents", "doc_id", "text"))
+    documents = _table(spark, folder, "documents", "doc_id", "text")
+    judged = documents.select("doc_id", quality_rules.judge(F.col("text")).alias("v"))
     stats = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("row.doc_id", *(f"stats.{c}" for c in stats), "base_failed", "kept", "broken")
+    return judged.select("doc_id", *(f"v.stats.{c}" for c in stats), "v.base_failed", "v.kept", "v.broken")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
