@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import session
 from ..sources.tables import table_path
-from . import decontaminate, packing, pii, quality_rules, simhash
+from . import decontaminate, ngram_lm, packing, pii, quality_rules, simhash, token_counts, token_store, url_filters, warc
 
 
-def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
+def _table(spark: SparkSession, folder: str, name: str, *columns: str | Column) -> DataFrame:
     return spark.read.parquet(table_path(folder, name)).select(*columns)
 
 
@@ -55,3 +56,61 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     documents = _table(spark, folder, "documents", "doc_id", "text")
     return packing.pack(documents, tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds 512 tokens."""
+    documents = _table(spark, folder, "documents", "doc_id", "text")
+    counted = documents.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_counts(documents, tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+#: Hosts and paths that are settled without looking at their record.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by URL rules and its host's record.
+
+    A page counts as bad if the document of its id was labelled toxic or of low quality.
+    """
+    labels = _table(spark, folder, "labels", F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    # a page labelled more than once counts once, as bad if any label says so
+    labels = labels.groupBy("page_id").agg(F.max("bad").alias("bad"))
+    pages = _table(spark, folder, "pages", "page_id", "url").join(labels, "page_id", "left")
+    judged = url_filters.judge_urls(pages, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "lower_bound")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in binary token files, written in order of id and read back."""
+    documents = _table(spark, folder, "documents", "doc_id", "text")
+    manifest = token_store.write_tokens(documents, token_store.store_folder(documents), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_store.read_tokens(manifest)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a model of six sevenths of them."""
+    documents = _table(spark, folder, "documents", "doc_id", "text")
+    model = ngram_lm.train(documents.where(~ngram_lm.held_out(F.col("doc_id"))).select("text"))
+    scored = ngram_lm.score(documents, model)
+    return scored.withColumns({"held_out": ngram_lm.held_out(F.col("doc_id")), "train_tokens": F.lit(model.tokens).cast("long")})
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it stands in a web archive, written to WARC files and read back."""
+    warc.register(spark)
+    archive = session.fresh_dir(spark, "warc")
+    warc.page_records(_table(spark, folder, "pages", "page_id", "url", "html")).write.format("warc").mode("append").save(archive)
+    return spark.read.format("warc").load(archive).select(
+        warc.page_key(F.col("record_id")).alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), F.col("payload_length")).alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        warc.page_key(F.col("refers_to")).alias("refers_to"),
+        "target_uri",
+    )
