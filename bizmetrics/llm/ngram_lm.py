@@ -36,8 +36,8 @@ FREQUENT = 1 << 20
 BITS, PROBES, FILTER_BYTES = 10, 4, 256 << 20
 #: The filter is built in segments of this many bits; a pair stays within one.
 SEGMENT = 1 << 20
-#: Tokens that a task handles at once.
-BLOCK = 1 << 20
+#: Tokens that a task counts at once, and that it scores at once.
+COUNT_BLOCK, SCORE_BLOCK = 1 << 19, 1 << 17
 
 _END = xxhash.xxh64_intdigest(b"")
 
@@ -57,18 +57,17 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return _mix(_mix(first) + second)
 
 
-def _blocks(texts):
-    """Token hashes of many texts at once, and how many each text has."""
-    hashes, sizes = [], []
+def _blocks(texts, tokens: int):
+    """Token hashes of texts with about ``tokens`` tokens in all, and how many each text has."""
+    hashes, held = [], 0
     for text in texts:
-        found = token_hashes(text)
-        hashes += found
-        sizes.append(len(found))
-        if len(hashes) >= BLOCK:
-            yield np.array(hashes, np.uint64), np.array(sizes)
-            hashes, sizes = [], []
-    if sizes:
-        yield np.array(hashes, np.uint64), np.array(sizes)
+        hashes.append(np.array(token_hashes(text), np.uint64))
+        held += len(hashes[-1])
+        if held >= tokens:
+            yield np.concatenate(hashes), np.array([len(h) for h in hashes])
+            hashes, held = [], 0
+    if hashes:
+        yield np.concatenate(hashes), np.array([len(h) for h in hashes])
 
 
 def _inner(sizes: np.ndarray) -> np.ndarray:
@@ -82,7 +81,7 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     """``words, key, n``: how often each word (1) and each pair (2) occurs in the frame's only column."""
 
     def count(batches):
-        for hashes, sizes in _blocks(x.as_py() for batch in batches for x in batch.column(0)):
+        for hashes, sizes in _blocks((x.as_py() for batch in batches for x in batch.column(0)), COUNT_BLOCK):
             at = _inner(sizes)
             for words, keys in ((1, hashes), (2, pair_keys(hashes[at - 1], hashes[at]))):
                 keys, n = np.unique(keys, return_counts=True)
@@ -201,7 +200,7 @@ def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text",
 
     def rate(texts):
         keys, counts, pairs = shared.value
-        for hashes, sizes in _blocks(texts):
+        for hashes, sizes in _blocks(texts, SCORE_BLOCK):
             at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
             known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
             n = np.where(known, counts[at] if len(keys) else 0, 0).astype(float)
