@@ -298,9 +298,12 @@ def price_drivers(spark: SparkSession, root: str) -> DataFrame:
     long = df.select(
         F.col("last_price").cast("double").alias("y"),
         F.expr(f"stack({len(PRICE_FACTORS)}, {pieces}) as (factor, x)"),
-    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    )
+    # a factor without any value keeps its row, with no pairs
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    long = long.select("factor", F.when(both, F.col("x")).alias("x"), F.when(both, F.col("y")).alias("y"))
     s = long.groupBy("factor").agg(
-        F.count("*").alias("pairs"),
+        F.count("x").alias("pairs"),
         F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"),
         F.covar_samp("x", "y").alias("cxy"),
     )

@@ -44,9 +44,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    path = os.path.join(base, "bizmetrics", job, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A name for one run's own folder under the shared folder; Spark makes it on the first write."""
+    return os.path.join(shared_dir(spark), "bizmetrics", job, uuid.uuid4().hex)

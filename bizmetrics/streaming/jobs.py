@@ -34,11 +34,15 @@ EXTREME_AMOUNT = 100000.0
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet files of ``table`` arriving in ``folder``.
+
+    Files and folders of part files count alike if their name starts with the
+    table's and ends in ``.parquet``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _run(writer, trigger: dict | None, name: str):
@@ -146,32 +150,35 @@ def _event_time(col: str):
 
 def run_visits_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                       trigger: dict | None = None, files_per_batch: int | None = None):
-    """Upsert merged sessions into ``table`` (partitioned by day of session_start)."""
-    keys = ["user_id", "session_start"]
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # the stateful batch is used three times below; compute it once
-        fresh = batch.withColumn("day", F.to_date("session_start")).persist()
-        try:
-            if fresh.isEmpty():  # e.g. the batch that only advances the watermark
-                return
-            current = _read_or_none(batch.sparkSession, table, None)
-            if current is None:
-                _overwrite_partitions(fresh, table, "day", keys)
-                return
-            days = fresh.select("day").distinct()
-            kept = current.join(days, "day", "left_semi").join(fresh.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(fresh.select(*kept.columns))
-            # materialise before overwriting partitions that were just read
-            _overwrite_partitions(merged.checkpoint(), table, "day", keys)
-        finally:
-            fresh.unpersist()
+    """Add each batch's merged sessions to ``table``, which ``read_sessions`` reads.
+
+    A batch holds the newest state of every session it touches and goes to a
+    folder of its own.  Nothing that is already there is rewritten, so a write
+    that dies halfway loses nothing, and the restarted batch replaces its own
+    folder.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = session_state(read_feed(spark, source, "site_visits", files_per_batch)).writeStream.outputMode(
-        "update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+        "update").option("checkpointLocation", checkpoint).foreachBatch(append)
     return _run(writer, trigger, "visits_ingest")
 
 
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The newest state of each session that ``run_visits_ingest`` wrote."""
+    kept = ["session_end", "region", "device", "channel", "first_received_at", "copies"]
+    schema = (
+        "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, region string, device string, "
+        "channel string, first_received_at timestamp_ntz, copies bigint, batch bigint"
+    )
+    newest = F.max_by(F.struct(*kept), "batch").alias("s")
+    return spark.read.schema(schema).parquet(table).groupBy("user_id", "session_start").agg(newest).select(
+        "user_id", "session_start", "s.*"
+    )
+
+
 # ---------------------------------------------------------------- daily active users
 
 

@@ -25,10 +25,7 @@ def streaming_purchase_alerts(spark: SparkSession, root: str) -> DataFrame:
 def visits_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = session.fresh_dir(spark, "visits_ingest")
     jobs.run_visits_ingest(spark, root, f"{base}/sessions", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/sessions").select(
-        "user_id", "session_start", "session_end", "region", "device", "channel",
-        "first_received_at", "copies",
-    )
+    return jobs.read_sessions(spark, f"{base}/sessions")
 
 
 def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:

@@ -146,3 +146,12 @@ def test_listings_merge_twice_changes_nothing(spark, tables_root, scratch_dir):
     twice = sorted(map(tuple, versioned.read_latest(spark, table).select(*prop.CLEAN_COLUMNS).collect()), key=str)
     assert once == twice
     assert len({r[0] for r in twice}) == len(twice)
+
+
+def test_price_drivers_keep_a_factor_without_values(spark, scratch_dir):
+    flats = [dict(listing_id=i, first_day_exposition="2018-01-01T00:00:00", floor=1, last_price=1e6 * i, total_area=10.0 * i,
+                  rooms=i, open_plan=False, studio=False, total_images=0, locality_name="x", kitchen_area=None) for i in range(3, 8)]
+    root = write_tables(spark, scratch_dir, {"flat_listings": flats})
+    got = {r.factor: (r.pairs, r.correlation) for r in prop.price_drivers(spark, root).collect()}
+    assert set(got) == set(prop.PRICE_FACTORS) and got["kitchen_area"] == (0, None)
+    assert got["total_area"] == (5, pytest.approx(1.0))

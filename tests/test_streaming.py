@@ -85,7 +85,28 @@ def test_visits_ingest_restart_and_replay(spark, feed_root, scratch_dir):
         F.max("device").alias("device"), F.max("channel").alias("channel"),
         F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("copies"),
     )
-    assert rows(spark.read.parquet(table), cols) == rows(want, cols)
+    assert rows(jobs.read_sessions(spark, table), cols) == rows(want, cols)
+
+    # the last batch dies while it writes: its folder is half gone and the batch is not committed
+    forget_last_commit(ck)
+    last = max((f for f in os.listdir(table) if f.startswith("batch=")), key=lambda f: int(f[6:]))
+    for name in os.listdir(os.path.join(table, last))[::2]:
+        os.remove(os.path.join(table, last, name))
+    run()
+    assert rows(jobs.read_sessions(spark, table), cols) == rows(want, cols)
+
+
+@pytest.mark.parametrize("name", reports.QUERIES)
+def test_folder_tables_give_the_same_result(spark, feed_root, scratch_dir, name):
+    """Tables stored as folders of part files stream like single files."""
+    for table in ("site_visits", "web_orders", "item_purchases", "game_items"):
+        parts = spark.read.parquet(os.path.join(feed_root, f"{table}.parquet")).repartition(3)
+        parts.write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    query = getattr(reports, name)
+    one, many = query(spark, feed_root), query(spark, scratch_dir)
+    assert one.count() == many.count() > 0
+    keys = [c for c, kind in one.dtypes if kind != "double"]
+    assert one.select(keys).exceptAll(many.select(keys)).isEmpty()
 
 
 def test_daily_active_users_restart(spark, feed_root, scratch_dir):
