@@ -258,8 +258,19 @@ def ultimate_acquirer(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def funding_round_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per round type, the median number of days since the company's previous round."""
+    rounds = clean_rounds(spark, root).where(F.col("funded_at").isNotNull()).withColumn("day", F.unix_date("funded_at"))
+    earlier = Window.partitionBy("company_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    gap = F.col("day") - F.max("day").over(earlier)
+    return rounds.withColumn("gap", gap).groupBy("round_type").agg(
+        F.count(F.lit(1)).alias("rounds"), F.count("gap").alias("follow_ups"), quantiles.exact("gap", 0.5).alias("median_days")
+    )
+
+
 QUERIES = [
     "funding_load", "funding_dynamics", "funding_structure", "top_startups_by_category",
     "startup_viability", "optimal_startup_value", "funding_by_country",
     "funding_strategy_report", "company_lifetime", "acquisition_prices", "ultimate_acquirer",
+    "funding_round_gaps",
 ]

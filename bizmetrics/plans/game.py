@@ -307,9 +307,32 @@ def game_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def item_repeat_purchase(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Per item, the share of buyers who buy it again within ``days`` of their first purchase."""
+    valid = _valid(_purchases(spark, root)).select(
+        "item_code", "player_id", "transaction_id", dates.parse_game_date("purchase_date").alias("day")
+    ).where(F.col("day").isNotNull())
+    end = valid.agg(F.max("day").alias("as_of"))
+    # the first two purchases of a buyer settle whether they came back in time
+    order = Window.partitionBy("item_code", "player_id").orderBy("day", "transaction_id")
+    buyers = valid.withColumn("nth", F.row_number().over(order)).where("nth <= 2").groupBy("item_code", "player_id").agg(
+        F.min("day").alias("first"), F.max("day").alias("next"), F.count(F.lit(1)).alias("purchases")
+    ).crossJoin(F.broadcast(end))  # one row
+    observed = F.col("first") <= F.date_sub("as_of", days)
+    again = observed & (F.col("purchases") == 2) & (F.col("next") <= F.date_add("first", days))
+    per_item = buyers.groupBy("item_code").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(observed).alias("observed"), F.count_if(again).alias("repeat_buyers")
+    )
+    names = read_table(spark, root, "game_items").select("item_code", "item_name")
+    return per_item.join(names, "item_code", "left").select(
+        "item_code", "item_name", "buyers", "observed", "repeat_buyers", ratio("repeat_buyers", "observed").alias("repeat_share")
+    )
+
+
 QUERIES = [
     "game_db_load", "payer_share", "buyer_profile", "top_buyer_groups",
     "game_monetisation_report", "player_spend_distribution", "item_sales_structure",
     "item_category_structure", "purchase_item_lookup", "approx_item_reach",
     "purchase_anomalies", "game_daily_sales",
+    "item_repeat_purchase",
 ]

@@ -578,10 +578,52 @@ def marketing_dashboard(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def session_depth_by_channel(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Sessions per user in the first ``days`` days, by acquisition channel and device."""
+    # a user has one row for each active day, so even a crawler's history stays small
+    daily = sessions(spark, root).groupBy("user_id", F.to_date("session_start").alias("day")).agg(
+        F.min(F.struct("session_start", *LABELS)).alias("start"), F.count(F.lit(1)).alias("sessions")
+    )
+    user = Window.partitionBy("user_id")
+    early = daily.withColumns({"start": F.min("start").over(user), "first_day": F.min("day").over(user)}).where(
+        F.col("day") < F.date_add("first_day", days)
+    )
+    label = lambda name: F.coalesce(F.first(f"start.{name}"), F.lit("unknown")).alias(name)
+    users = early.groupBy("user_id", "first_day").agg(label("channel"), label("device"), F.sum("sessions").alias("depth"))
+    users = users.crossJoin(F.broadcast(as_of(spark, root)))  # one row
+    return users.where(F.col("first_day") <= F.date_sub("as_of", days - 1)).groupBy("channel", "device").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("depth").alias("sessions"),
+        F.avg("depth").alias("sessions_per_user"), quantiles.exact("depth", 0.5).alias("median_sessions"),
+    )
+
+
+def session_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per device and length; each bin is twice as wide as the one before."""
+    seconds = F.col("duration_s")
+    valid = sessions(spark, root).where("valid").select(
+        F.coalesce("device", F.lit("unknown")).alias("device"),
+        # the number of binary digits of the length
+        F.when(seconds < 1, 0).otherwise(F.length(F.bin(seconds))).alias("bin"),
+    )
+    counts = valid.groupBy("device", "bin").agg(F.count(F.lit(1)).alias("n"))
+    highest = counts.agg(F.max("bin").alias("highest"))  # one row
+    grid = counts.groupBy("device").agg(F.sum("n").alias("total")).crossJoin(F.broadcast(highest)).select(
+        "device", "total", F.explode(F.sequence(F.lit(0), "highest")).alias("bin")
+    )
+    n, low = F.coalesce("n", F.lit(0)), F.expr("shiftleft(1L, bin - 1)")
+    return grid.join(counts, ["device", "bin"], "left").select(
+        "device", "bin", F.when(F.col("bin") == 0, 0).otherwise(low).cast("long").alias("bin_low"),
+        F.when(F.col("bin") == 0, 1).otherwise(2 * low).cast("long").alias("bin_high"),
+        n.cast("long").alias("sessions"), (n / F.col("total")).alias("share"),
+    )
+
+
 QUERIES = [
     "marketing_load", "orders_change_merge", "user_profiles", "channel_cac", "cohort_ltv",
     "cohort_roi", "retention", "roi_dynamics", "payer_conversion_by_dimension",
     "ltv_roi_by_dimension", "retention_by_payer", "active_users", "approx_daily_users",
     "conversion_funnel", "session_duration_stats", "ecommerce_kpis", "kpi_mart",
     "revenue_time_series", "channel_effectiveness", "cost_dynamics", "marketing_dashboard",
+    "session_depth_by_channel",
+    "session_duration_histogram",
 ]

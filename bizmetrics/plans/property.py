@@ -408,6 +408,20 @@ def listing_dedupe(spark: SparkSession, root: str) -> DataFrame:
                     "last_published")
 
 
+def listing_price_dynamics(spark: SparkSession, root: str) -> DataFrame:
+    """Median price per square metre by flat type and month of publication, with its monthly change."""
+    df = clean_listings(spark, root).select(
+        "flat_type", dates.month_start("published_on").alias("month"), "price_per_m2"
+    )
+    by = ["flat_type", "month"]
+    medians = quantiles.ranked_exact(df, "price_per_m2", by, {"median_price_per_m2": 0.5})
+    monthly = df.groupBy(*by).agg(F.count(F.lit(1)).alias("listings")).join(medians, by, "left")
+    order = Window.partitionBy("flat_type").orderBy("month")
+    follows = F.lag("month").over(order) == F.add_months("month", -1)
+    before = F.when(follows, F.lag("median_price_per_m2").over(order))
+    return monthly.select(*by, "listings", "median_price_per_m2", (F.col("median_price_per_m2") / before - 1).alias("change"))
+
+
 QUERIES = [
     "listings_ingest", "listings_upsert", "property_dashboard", "price_per_m2",
     "listing_calendar", "distance_bands", "fill_missing_params", "trim_price_outliers",
@@ -415,4 +429,5 @@ QUERIES = [
     "price_boxplot", "area_price_scatter", "property_cube", "exposure_time", "price_drivers",
     "floor_position_prices", "locality_price_ranking", "center_price_by_km", "column_profile",
     "approx_price_quantiles", "listing_normalize", "listing_dedupe",
+    "listing_price_dynamics",
 ]

@@ -155,3 +155,39 @@ def test_price_drivers_keep_a_factor_without_values(spark, scratch_dir):
     got = {r.factor: (r.pairs, r.correlation) for r in prop.price_drivers(spark, root).collect()}
     assert set(got) == set(prop.PRICE_FACTORS) and got["kitchen_area"] == (0, None)
     assert got["total_area"] == (5, pytest.approx(1.0))
+
+
+def test_price_dynamics_compare_neighbouring_months(spark, scratch_dir):
+    flat = dict(floor=1, total_area=10.0, rooms=1, open_plan=False, studio=False, total_images=0, locality_name="x")
+    days = [("2018-01-05", 100.0), ("2018-01-09", 300.0), ("2018-02-01", 400.0), ("2018-04-01", 100.0)]
+    flats = [dict(flat, listing_id=i, first_day_exposition=f"{d}T00:00:00", last_price=p) for i, (d, p) in enumerate(days)]
+    root = write_tables(spark, scratch_dir, {"flat_listings": flats})
+    got = [(str(r.month), r.listings, r.median_price_per_m2, r.change) for r in prop.listing_price_dynamics(spark, root).orderBy("month").collect()]
+    assert got == [("2018-01-01", 2, 20.0, None), ("2018-02-01", 1, 40.0, 1.0), ("2018-04-01", 1, 10.0, None)]
+
+
+def test_repeat_purchases_within_thirty_days(spark, scratch_dir):
+    bought = [(1, "2023-02-01"), (1, "2023-02-01"), (2, "2023-02-01"), (2, "2023-03-03"), (3, "2023-02-01"), (3, "2023-03-04"), (4, "2023-03-20"), (5, "2023-03-25")]
+    purchases = [dict(transaction_id=i, player_id=p, item_code=7, purchase_date=d, amount=1.0) for i, (p, d) in enumerate(bought)]
+    root = write_tables(spark, scratch_dir, {"item_purchases": purchases, "game_items": [dict(item_code=7, item_name="axe")]})
+    assert [tuple(r) for r in game.item_repeat_purchase(spark, root).collect()] == [(7, "axe", 5, 3, 2, pytest.approx(2 / 3))]
+
+
+def test_round_gaps_use_the_latest_earlier_day(spark, scratch_dir):
+    dates = ["2010-01-01", "2010-01-11", "2010-01-11", "2010-01-31"]
+    rounds = [dict(round_id=i, company_id=1, funded_at=day(d), round_type=t, raised_amount=float(i))
+              for i, (d, t) in enumerate(zip(dates, ["seed", "a", " A", "a"]))]
+    root = write_tables(spark, scratch_dir, {"companies": [dict(company_id=1, status="operating")], "funding_rounds": rounds})
+    got = {r.round_type: (r.rounds, r.follow_ups, r.median_days) for r in funding.funding_round_gaps(spark, root).collect()}
+    assert got == {"seed": (1, 0, None), "a": (3, 3, 10.0)}
+
+
+def test_session_depth_and_durations(spark, scratch_dir):
+    visit = lambda user, start, end: dict(user_id=user, device=" Mac", channel="organic", session_start=ts(start), session_end=ts(end), received_at=ts(end))
+    visits = [visit(1, "2019-05-01 10:00:00", "2019-05-01 10:00:00"), visit(1, "2019-05-30 10:00:00", "2019-05-30 10:00:05"),
+              visit(1, "2019-05-31 00:00:00", "2019-05-31 00:00:04"), visit(2, "2019-06-20 00:00:00", "2019-06-19 00:00:00")]
+    root = write_tables(spark, scratch_dir, {"site_visits": visits + visits[:1]})
+    assert [tuple(r)[2:] for r in marketing.session_depth_by_channel(spark, root).collect()] == [(1, 2, 2.0, 2.0)]
+    bins = marketing.session_duration_histogram(spark, root).orderBy("bin").collect()
+    assert [tuple(r)[1:5] for r in bins] == [(0, 0, 1, 1), (1, 1, 2, 0), (2, 2, 4, 0), (3, 4, 8, 2)]
+    assert sum(r.share for r in bins) == pytest.approx(1)
