@@ -29,8 +29,9 @@ from .tokenizing import encoder
 
 #: Branches that a search for one filling follows before it keeps the best found.
 BRANCHES = 2_000
-#: Pieces of one length are ranked in this many shares, so that a common length is not one task.
-SHARES = 256
+#: Pieces of one length are ranked in at least this many shares, so that a common length is not
+#: one task, and in more if a share would have more than ``SHARE_ROWS`` pieces.
+SHARES, SHARE_ROWS = 256, 1_000_000
 
 PIECES = "array<struct<piece: int, start: bigint, length: int, ids_crc32: bigint>>"
 
@@ -138,12 +139,15 @@ def pack(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
     are documents of their own.
     """
     cut = df.select(F.col(key).alias("key"), F.explode(pieces(F.col(text), tokenizer, end_id, capacity)).alias("p"))
-    cut = written(cut.select("key", "p.*").withColumn("share", F.pmod(F.xxhash64("key", "piece"), F.lit(SHARES)).cast("int")), "packing")
+    # the row's number tells repeated and null keys apart
+    cut = written(cut.select("key", "p.*", F.monotonically_increasing_id().alias("id")), "packing")
+    # at most ``capacity`` rows, whatever the size of the corpus
+    histogram = {r.length: r.n for r in cut.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    shares = max(SHARES, max(histogram.values(), default=0) // SHARE_ROWS)
+    cut = cut.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int"))
     counts = cut.groupBy("length", "share").agg(F.count("*").alias("n"))
-    # at most capacity * SHARES rows, whatever the size of the corpus
     before = F.coalesce(F.sum("n").over(W.partitionBy("length").orderBy("share").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    counts = written(counts.withColumn("before", before), "packing")
-    histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    counts = counts.withColumn("before", before)
     slots = df.sparkSession.sparkContext.broadcast(_slots(plan(histogram, capacity)))
 
     @F.pandas_udf("struct<sequence_id: bigint, offset: bigint>")
@@ -157,7 +161,7 @@ def pack(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
             sequence[rows], offset[rows] = table[at, 1] + rank[rows] - table[at, 0], table[at, 2]
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    order = W.partitionBy("length", "share").orderBy("key", "piece", "ids_crc32")
+    order = W.partitionBy("length", "share").orderBy("id")
     ranked = cut.withColumn("row", F.row_number().over(order) - 1).join(counts.select("length", "share", "before"), ["length", "share"])
     placed = ranked.withColumn("at", place("length", F.col("before") + F.col("row")))
     return placed.select(F.col("key").alias(key), "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "at.*")

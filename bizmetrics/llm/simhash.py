@@ -110,6 +110,16 @@ def near_links(codes: DataFrame, distance: int, slice_rows: int = SLICE) -> Data
     return parts.repartition(*key).sortWithinPartitions(*key).mapInArrow(link, "a bigint, b bigint")
 
 
+def _groups(df: DataFrame, key: str, text: str, words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The rows as ``key, fp``, and each distinct ``fp`` with its smallest key ``first`` and its group ``root``."""
+    rows = written(df.select(F.col(key).alias("key"), fingerprints(F.col(text), words).alias("fp")), "simhash")
+    first = rows.groupBy("fp").agg(F.min("key").alias("first"))
+    groups = connected_components(near_links(first.select("fp"), distance))
+    root = F.coalesce("component", "fp")
+    members = first.join(groups, first["fp"] == groups["node"], "left").select("fp", "first", root.alias("root"))
+    return rows, written(members, "simhash")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, distance: int = 4) -> DataFrame:
     """Return ``<key>, fp, component_id`` for each row of ``df``.
 
@@ -118,12 +128,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     with a null key take part and get their group's smallest key; it is null
     only if the whole group has none.  Repeated rows stay repeated.
     """
-    rows = written(df.select(F.col(key).alias("key"), fingerprints(F.col(text), words).alias("fp")), "simhash")
-    first = rows.groupBy("fp").agg(F.min("key").alias("first"))
-    groups = connected_components(near_links(first.select("fp"), distance))
-    root = F.coalesce("component", "fp")
-    members = first.join(groups, first["fp"] == groups["node"], "left").select("fp", "first", root.alias("root"))
-    members = written(members, "simhash")
+    rows, members = _groups(df, key, text, words, distance)
     lowest = members.groupBy("root").agg(F.min("first").alias("component_id"))
     named = members.join(lowest, "root").select("fp", "component_id")
     return rows.join(named, "fp").select(F.col("key").alias(key), "fp", "component_id")
@@ -132,13 +137,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, distance: int = 4) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest key.
 
-    If rows repeat a key, one of them stays.  Rows whose group has only null
-    keys are all kept, as nothing tells them apart.
+    Rows with a null key stay only if their whole group has none.  Different
+    texts under one key are in groups of their own, and each group keeps a row.
     """
-    found = near_duplicates(df, key, text, words, distance)
-    keep = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_kept")).distinct()
-    lone = found.where(F.col("component_id").isNull()).select("fp").distinct()
-    named = df.where(F.col(key).isNotNull())
-    once = named.join(keep, named[key] == keep["_kept"], "left_semi").dropDuplicates([key])
-    nameless = df.where(F.col(key).isNull())
-    return once.unionByName(nameless.join(lone, fingerprints(nameless[text], words) == lone["fp"], "left_semi"))
+    _, members = _groups(df, key, text, words, distance)
+    best = F.min(F.struct(F.col("first").isNull().alias("nameless"), "first", "fp")).alias("best")
+    kept = members.groupBy("root").agg(best).select(F.col("best.first").alias("_first"), F.col("best.fp").alias("_kept"))
+    marked = df.withColumn("_fp", fingerprints(F.col(text), words))
+    found = marked.join(kept, (marked["_fp"] == kept["_kept"]) & marked[key].eqNullSafe(kept["_first"]), "left_semi")
+    return found.dropDuplicates([key, "_fp"]).drop("_fp")

@@ -81,6 +81,13 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted({x for x in low.values() if x is not None})
 
 
+def test_each_group_keeps_a_row_under_a_repeated_or_null_key(spark):
+    # made-up texts: two different ones under one key, and copies without any key
+    rows = [(1, "a b c d e f"), (1, "q r s t u v"), (2, "q r s t u v"), (None, "k l m n o p"), (None, "k l m n o p"), (None, "a b c d e f")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a b c d e f", 1), ("k l m n o p", None), ("q r s t u v", 1)]
+
+
 def test_large_block_values_are_searched_in_slices(spark):
     codes = sorted({7 ^ (1 << a) ^ (1 << b) for a in range(40) for b in range(40)})
     df = spark.createDataFrame([(c,) for c in codes], "fp bigint")
