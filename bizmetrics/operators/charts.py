@@ -44,11 +44,8 @@ def boxplot(df: DataFrame, col: str, by: Sequence[str], k: float = 1.5) -> DataF
     """Quartiles, Tukey fences, whiskers (extreme values inside the fences) and outliers."""
     by = list(by)
     v = F.col(col).cast("double")
-    q = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("listings"),
-        quantiles.exact(v, 0.25).alias("q1"),
-        quantiles.exact(v, 0.5).alias("median"),
-        quantiles.exact(v, 0.75).alias("q3"),
+    q = quantiles.summarise(
+        df, by, listings=F.count(F.lit(1)), q1=(col, 0.25), median=(col, 0.5), q3=(col, 0.75)
     ).withColumns({
         "_flo": F.col("q1") - k * (F.col("q3") - F.col("q1")),
         "_fhi": F.col("q3") + k * (F.col("q3") - F.col("q1")),

@@ -42,10 +42,6 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def _group_stats(df: DataFrame, by: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
-    return df.groupBy(*by).agg(*[a.alias(n) for n, a in aggs.items()])
-
-
 def join_group_stats(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left-join per-group statistics back to rows; NULL keys match NULL keys."""
     if not by:
@@ -58,8 +54,8 @@ def join_group_stats(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> Data
 
 def fill_missing(df: DataFrame, col: str, by: Sequence[str], flag: str = "filled") -> DataFrame:
     """Fill NULLs with the group median, else the overall median; flag filled rows."""
-    grp = _group_stats(df, by, {"_gmed": quantiles.exact(col, 0.5)})
-    tot = _group_stats(df, [], {"_omed": quantiles.exact(col, 0.5)})
+    grp = quantiles.summarise(df, by, _gmed=(col, 0.5))
+    tot = quantiles.summarise(df, [], _omed=(col, 0.5))
     out = join_group_stats(join_group_stats(df, grp, by), tot, [])
     return out.withColumns(
         {
@@ -73,9 +69,7 @@ def trim_outliers(
     df: DataFrame, col: str, by: Sequence[str], low: float = 0.01, high: float = 0.99
 ) -> DataFrame:
     """Keep rows within the group's [low, high] quantiles, inclusive; NULL values are kept."""
-    bounds = _group_stats(
-        df, by, {"_lo": quantiles.exact(col, low), "_hi": quantiles.exact(col, high)}
-    )
+    bounds = quantiles.summarise(df, by, _lo=(col, low), _hi=(col, high))
     out = join_group_stats(df, bounds, by)
     keep = F.col(col).isNull() | F.col(col).between(F.col("_lo"), F.col("_hi"))
     return out.where(keep).drop("_lo", "_hi")

@@ -1,7 +1,7 @@
 """Exact and approximate quantiles per group.
 
 Exact quantiles interpolate linearly between neighbouring values (the
-``quantile_cont`` definition).  Two plans are offered:
+``quantile_cont`` definition).  Three plans are offered:
 
 * ``percentile`` aggregates: one pass, partial aggregation on the map
   side, but the final buffer of one group holds its distinct values.
@@ -10,6 +10,9 @@ Exact quantiles interpolate linearly between neighbouring values (the
   positions into ranks, and only rows at the wanted ranks are picked.  No
   task ever holds a whole group, so a key with a third of all rows is
   split like any other.
+* ``summarise`` for several quantiles beside other aggregates: equal values
+  are counted first, then only the narrow value bins that hold a wanted rank
+  are ordered.  Nothing is sampled or written, and no task holds a group.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 
 def exact(col: str | Column, p: float) -> Column:
-    """Exact, linearly interpolated quantile of a column, as an aggregate."""
+    """Exact, linearly interpolated quantile of a column with few distinct values, as an aggregate."""
     c = F.col(col) if isinstance(col, str) else col
     return F.percentile(c.cast("double"), F.lit(float(p)))
 
@@ -93,3 +96,67 @@ def ranked_exact(
     ).withColumn("_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f"))
     wide = lohi.groupBy("_g").pivot("name", list(probs)).agg(F.first("_q"))
     return wide.select(*[F.col(f"_g.{k}").alias(k) for k in by], *list(probs))
+
+
+#: Value bins for each doubling of a value: 1024 make a bin 0.07 % wide.
+BINS_PER_DOUBLING = 1024
+
+
+def _bin(v: Column) -> Column:
+    """A whole number that never falls as ``v`` rises; a group has few distinct ones."""
+    size = F.floor(F.least(F.log2(F.abs(v)), F.lit(1024.0)) * BINS_PER_DOUBLING) + 1100 * BINS_PER_DOUBLING
+    number = F.when(v > 0, size).when(v < 0, -size).otherwise(F.lit(0))
+    return F.when(F.isnan(v), F.lit(1 << 40)).otherwise(number).cast("long")
+
+
+def summarise(df: DataFrame, by: Sequence[str], **columns: Column | tuple[str | Column, float]) -> DataFrame:
+    """Group ``df`` and return ``by`` and the named columns, in the order given.
+
+    A column is an aggregate, or ``(value, p)`` for an exact interpolated
+    quantile.  Quantiles skip NULL values and are NULL for a group without
+    any.  Without ``by`` the result is one row.
+    """
+    by = list(by)
+    wanted = {name: c for name, c in columns.items() if isinstance(c, tuple)}
+    sources = {str(value): value for value, _ in wanted.values()}
+    number = {source: i for i, source in enumerate(sources)}
+    group = F.struct(*[F.col(k) for k in by], F.lit(0).alias("_all"))
+    values = F.array(*[
+        F.struct(F.lit(i).alias("m"), (F.col(c) if isinstance(c, str) else c).cast("double").alias("v"))
+        for i, c in enumerate(sources.values())
+    ])
+    long = df.select(group.alias("_g"), F.explode(values).alias("x")).where(F.col("x.v").isNotNull())
+    counts = long.select("_g", "x.m", "x.v", _bin(F.col("x.v")).alias("b")).groupBy("_g", "m", "b", "v").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+    # ranks before each bin; a group has at most a few thousand bins
+    bins = counts.groupBy("_g", "m", "b").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy("_g", "m")
+    earlier = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    bins = bins.withColumns({"before": earlier(whole.orderBy("b")), "total": F.sum("n").over(whole)})
+    position = lambda p: (F.col("total") - 1) * F.lit(float(p))
+    holds = lambda rank: (rank >= F.col("before")) & (rank < F.col("before") + F.col("n"))
+    needed = F.lit(False)
+    for value, p in wanted.values():
+        here = holds(F.floor(position(p))) | holds(F.ceil(position(p)))
+        needed = needed | ((F.col("m") == number[str(value)]) & here)
+    bins = bins.where(needed).select("_g", "m", "b", F.col("before").alias("start"), "total")
+
+    # ranks of the values in those bins
+    inside = Window.partitionBy("_g", "m", "b").orderBy("v")
+    ranked = counts.join(bins, ["_g", "m", "b"]).withColumn("before", F.col("start") + earlier(inside))
+    picked = []
+    for name, (value, p) in wanted.items():
+        own, at = F.col("m") == number[str(value)], position(p)
+        low, high = (F.max(F.when(own & holds(rank), F.col("v"))) for rank in (F.floor(at), F.ceil(at)))
+        part = F.max(F.when(own, at - F.floor(at)))
+        picked.append(F.when(part == 0, low).otherwise(low + (high - low) * part).alias(name))
+    found = ranked.groupBy("_g").agg(*picked)
+
+    others = [F.count(F.lit(1)).alias("_rows"), *(c.alias(name) for name, c in columns.items() if name not in wanted)]
+    if by:
+        groups = df.groupBy(group.alias("_g")).agg(*others)
+    else:  # also an empty table gives a row
+        groups = df.agg(*others).withColumn("_g", group)
+    return groups.join(found, "_g", "left").select(*[F.col(f"_g.{k}").alias(k) for k in by], *columns)

@@ -94,11 +94,13 @@ def funding_load(spark: SparkSession, root: str) -> DataFrame:
 
 def funding_dynamics(spark: SparkSession, root: str) -> DataFrame:
     r = clean_rounds(spark, root).where(F.col("funded_at").isNotNull())
-    yearly = r.groupBy(F.year("funded_at").alias("year")).agg(
-        F.count(F.lit(1)).alias("rounds"),
-        F.count("raised").alias("disclosed"),
-        F.sum("raised").alias("total"),
-        quantiles.exact("raised", 0.5).alias("median_round"),
+    r = r.withColumn("year", F.year("funded_at"))
+    yearly = quantiles.summarise(
+        r, ["year"],
+        rounds=F.count(F.lit(1)),
+        disclosed=F.count("raised"),
+        total=F.sum("raised"),
+        median_round=("raised", 0.5),
     )
     span = yearly.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).where(F.col("lo").isNotNull())
     years = span.select(F.explode(F.sequence("lo", "hi")).alias("year"))
@@ -170,10 +172,11 @@ def optimal_startup_value(spark: SparkSession, root: str) -> DataFrame:
         F.row_number().over(Window.partitionBy("category").orderBy(F.desc("wilson_low"), F.asc("band"))),
     ).where("_r = 1").drop("_r")
     viable = df.where(F.col("status") != "closed").join(best.select("category", "band"), ["category", "band"], "left_semi")
-    q = viable.groupBy("category", "band").agg(
-        quantiles.exact("total", 0.25).alias("q1"),
-        quantiles.exact("total", 0.5).alias("median"),
-        quantiles.exact("total", 0.75).alias("q3"),
+    q = quantiles.summarise(
+        viable, ["category", "band"],
+        q1=("total", 0.25),
+        median=("total", 0.5),
+        q3=("total", 0.75),
     )
     return best.join(q, ["category", "band"], "left").select(
         "category", "band", "known", "viable", "wilson_low", "q1", "median", "q3"
@@ -182,11 +185,12 @@ def optimal_startup_value(spark: SparkSession, root: str) -> DataFrame:
 
 def funding_by_country(spark: SparkSession, root: str) -> DataFrame:
     df = company_totals(spark, root)
-    g = df.groupBy("country").agg(
-        F.count(F.lit(1)).alias("companies"),
-        F.count("total").alias("funded"),
-        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total_raised"),
-        quantiles.exact("total", 0.5).alias("median_total"),
+    g = quantiles.summarise(
+        df, ["country"],
+        companies=F.count(F.lit(1)),
+        funded=F.count("total"),
+        total_raised=F.coalesce(F.sum("total"), F.lit(0.0)),
+        median_total=("total", 0.5),
     )
     return g.withColumn(
         "share_of_money", ratio(F.col("total_raised"), F.sum("total_raised").over(Window.partitionBy(F.lit(1))))
@@ -197,12 +201,13 @@ def funding_strategy_report(spark: SparkSession, root: str) -> DataFrame:
     """Per category: funding and closure; also written as a report table."""
     df = company_totals(spark, root)
     known = F.col("status").isin(KNOWN_STATUSES)
-    g = df.groupBy("category").agg(
-        F.count(F.lit(1)).alias("companies"),
-        F.count("total").alias("funded"),
-        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total_raised"),
-        quantiles.exact("total", 0.5).alias("median_total"),
-        ratio(F.count_if(F.col("status") == "closed"), F.count_if(known)).alias("closed_share"),
+    g = quantiles.summarise(
+        df, ["category"],
+        companies=F.count(F.lit(1)),
+        funded=F.count("total"),
+        total_raised=F.coalesce(F.sum("total"), F.lit(0.0)),
+        median_total=("total", 0.5),
+        closed_share=ratio(F.count_if(F.col("status") == "closed"), F.count_if(known)),
     )
     out = session.fresh_dir(spark, "funding_strategy_report")
     g.write.mode("overwrite").parquet(f"{out}/report")
@@ -214,11 +219,12 @@ def company_lifetime(spark: SparkSession, root: str) -> DataFrame:
         (F.col("status") == "closed") & F.col("founded_at").isNotNull()
         & F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("founded_at"))
     ).withColumn("years", F.datediff("closed_at", "founded_at") / 365.25)
-    return df.groupBy("category").agg(
-        F.count(F.lit(1)).alias("closed"),
-        F.avg("years").alias("mean_years"),
-        quantiles.exact("years", 0.5).alias("median_years"),
-        F.count_if(F.col("years") < 2).alias("under_two"),
+    return quantiles.summarise(
+        df, ["category"],
+        closed=F.count(F.lit(1)),
+        mean_years=F.avg("years"),
+        median_years=("years", 0.5),
+        under_two=F.count_if(F.col("years") < 2),
     )
 
 
@@ -230,12 +236,13 @@ def acquisition_prices(spark: SparkSession, root: str) -> DataFrame:
         "term", F.coalesce(F.lower(F.trim("term_code")), F.lit("unknown"))
     )
     price = F.col("price_amount")
-    return a.groupBy("term").agg(
-        F.count(F.lit(1)).alias("acquisitions"),
-        F.count_if(price > 0).alias("disclosed"),
-        F.count_if(price == 0).alias("zero_price"),
-        quantiles.exact(F.when(price > 0, price), 0.5).alias("median_price"),
-        F.coalesce(F.sum(F.when(price > 0, price)), F.lit(0.0)).alias("total_price"),
+    return quantiles.summarise(
+        a, ["term"],
+        acquisitions=F.count(F.lit(1)),
+        disclosed=F.count_if(price > 0),
+        zero_price=F.count_if(price == 0),
+        median_price=(F.when(price > 0, price), 0.5),
+        total_price=F.coalesce(F.sum(F.when(price > 0, price)), F.lit(0.0)),
     )
 
 

@@ -143,12 +143,13 @@ def property_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_by_locality_type(listings: DataFrame) -> DataFrame:
-    g = listings.groupBy("locality", "flat_type").agg(
-        F.count(F.lit(1)).alias("listings"),
-        quantiles.exact("last_price", 0.5).alias("median_price"),
-        quantiles.exact("price_per_m2", 0.5).alias("median_price_per_m2"),
-        quantiles.exact("total_area", 0.5).alias("median_area"),
-        F.avg("days_exposition").alias("mean_days_exposition"),
+    g = quantiles.summarise(
+        listings, ["locality", "flat_type"],
+        listings=F.count(F.lit(1)),
+        median_price=("last_price", 0.5),
+        median_price_per_m2=("price_per_m2", 0.5),
+        median_area=("total_area", 0.5),
+        mean_days_exposition=F.avg("days_exposition"),
     )
     w = Window.partitionBy("locality")
     return g.withColumn("share_of_locality", F.col("listings") / F.sum("listings").over(w))
@@ -192,26 +193,28 @@ def trim_price_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def market_value_by_type(spark: SparkSession, root: str) -> DataFrame:
     df = clean_listings(spark, root)
-    return df.groupBy("flat_type").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.avg("last_price").alias("mean_price"),
-        quantiles.exact("last_price", 0.25).alias("q1_price"),
-        quantiles.exact("last_price", 0.5).alias("median_price"),
-        quantiles.exact("last_price", 0.75).alias("q3_price"),
-        quantiles.exact("price_per_m2", 0.5).alias("market_value"),
+    return quantiles.summarise(
+        df, ["flat_type"],
+        listings=F.count(F.lit(1)),
+        mean_price=F.avg("last_price"),
+        q1_price=("last_price", 0.25),
+        median_price=("last_price", 0.5),
+        q3_price=("last_price", 0.75),
+        market_value=("price_per_m2", 0.5),
     )
 
 
 def typical_flat(spark: SparkSession, root: str) -> DataFrame:
     df = clean_listings(spark, root)
-    return df.groupBy("locality").agg(
-        F.count(F.lit(1)).alias("listings"),
-        quantiles.exact("total_area", 0.5).alias("median_area"),
-        quantiles.exact("ceiling_height", 0.5).alias("median_ceiling"),
-        quantiles.exact("last_price", 0.5).alias("median_price"),
-        quantiles.exact("city_centers_nearest", 0.5).alias("median_centre_distance"),
-        F.mode("rooms", True).cast("int").alias("mode_rooms"),
-        F.mode("floors_total", True).cast("int").alias("mode_floors_total"),
+    return quantiles.summarise(
+        df, ["locality"],
+        listings=F.count(F.lit(1)),
+        median_area=("total_area", 0.5),
+        median_ceiling=("ceiling_height", 0.5),
+        median_price=("last_price", 0.5),
+        median_centre_distance=("city_centers_nearest", 0.5),
+        mode_rooms=F.mode("rooms", True).cast("int"),
+        mode_floors_total=F.mode("floors_total", True).cast("int"),
     )
 
 
@@ -219,11 +222,12 @@ def distance_profile(spark: SparkSession, root: str) -> DataFrame:
     df = clean_listings(spark, root).withColumn(
         "band", enrich.band_of("city_centers_nearest", DISTANCE_EDGES)
     )
-    g = df.groupBy("band").agg(
-        F.count(F.lit(1)).alias("listings"),
-        quantiles.exact("last_price", 0.5).alias("median_price"),
-        quantiles.exact("price_per_m2", 0.5).alias("median_price_per_m2"),
-        quantiles.exact("total_area", 0.5).alias("median_area"),
+    g = quantiles.summarise(
+        df, ["band"],
+        listings=F.count(F.lit(1)),
+        median_price=("last_price", 0.5),
+        median_price_per_m2=("price_per_m2", 0.5),
+        median_area=("total_area", 0.5),
     )
     # innermost populated band: a window over the handful of band rows
     inner = F.first("median_price_per_m2", ignorenulls=False).over(
@@ -256,13 +260,19 @@ def property_cube(spark: SparkSession, root: str) -> DataFrame:
     df = clean_listings(spark, root).withColumn(
         "band", enrich.band_of("city_centers_nearest", DISTANCE_EDGES)
     )
-    return df.cube("locality", "flat_type", "band").agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.count(F.lit(1)).alias("listings"),
-        quantiles.exact("price_per_m2", 0.5).alias("median_price_per_m2"),
-        quantiles.exact("last_price", 0.5).alias("median_price"),
-    ).select("level", "locality", "flat_type", "band", "listings", "median_price_per_m2",
-             "median_price")
+    # each advert counts once at every level; a set bit of the level leaves out a dimension
+    dims = ["locality", "flat_type", "band"]
+    level = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("level")
+    rows = df.select(*dims, "price_per_m2", "last_price", level)
+    rows = rows.withColumns({
+        d: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(d)) for d, bit in zip(dims, (4, 2, 1))
+    })
+    return quantiles.summarise(
+        rows, ["level", "locality", "flat_type", "band"],
+        listings=F.count(F.lit(1)),
+        median_price_per_m2=("price_per_m2", 0.5),
+        median_price=("last_price", 0.5),
+    )
 
 
 def exposure_time(spark: SparkSession, root: str) -> DataFrame:
@@ -277,15 +287,16 @@ def exposure_time(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_q3") + 1.5 * (F.col("_q3") - F.col("_q1"))).alias("_hi"),
     )
     df = df.crossJoin(F.broadcast(fences))  # one row of overall fences
-    return df.groupBy("year").agg(
-        F.count(days).alias("closed_listings"),
-        F.count_if(days.isNull()).alias("open_listings"),
-        F.avg(days).alias("mean_days"),
-        quantiles.exact(days, 0.5).alias("median_days"),
-        quantiles.exact(days, 0.25).alias("q1_days"),
-        quantiles.exact(days, 0.75).alias("q3_days"),
-        F.count_if(days < F.col("_lo")).alias("quick"),
-        F.count_if(days > F.col("_hi")).alias("slow"),
+    return quantiles.summarise(
+        df, ["year"],
+        closed_listings=F.count(days),
+        open_listings=F.count_if(days.isNull()),
+        mean_days=F.avg(days),
+        median_days=(days, 0.5),
+        q1_days=(days, 0.25),
+        q3_days=(days, 0.75),
+        quick=F.count_if(days < F.col("_lo")),
+        slow=F.count_if(days > F.col("_hi")),
     )
 
 
@@ -322,19 +333,22 @@ def floor_position_prices(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("floors_total").isNotNull(), "other")
         .otherwise("unknown")
     )
-    return df.withColumn("position", pos).groupBy("position").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.avg("price_per_m2").alias("mean_price_per_m2"),
-        quantiles.exact("price_per_m2", 0.5).alias("median_price_per_m2"),
+    df = df.withColumn("position", pos)
+    return quantiles.summarise(
+        df, ["position"],
+        listings=F.count(F.lit(1)),
+        mean_price_per_m2=F.avg("price_per_m2"),
+        median_price_per_m2=("price_per_m2", 0.5),
     )
 
 
 def locality_price_ranking(spark: SparkSession, root: str) -> DataFrame:
     df = clean_listings(spark, root).where(F.col("locality").isNotNull())
-    g = df.groupBy("locality").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.avg("price_per_m2").alias("mean_price_per_m2"),
-        quantiles.exact("price_per_m2", 0.5).alias("median_price_per_m2"),
+    g = quantiles.summarise(
+        df, ["locality"],
+        listings=F.count(F.lit(1)),
+        mean_price_per_m2=F.avg("price_per_m2"),
+        median_price_per_m2=("price_per_m2", 0.5),
     )
     top = g.withColumn(
         "size_rank",
@@ -359,10 +373,12 @@ def center_price_by_km(spark: SparkSession, root: str) -> DataFrame:
     rows = df.join(F.broadcast(city), "locality", "left_semi").where(
         F.col("city_centers_nearest").isNotNull()
     )
-    return rows.groupBy(F.floor(F.col("city_centers_nearest") / 1000).cast("int").alias("km")).agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.avg("price_per_m2").alias("mean_price_per_m2"),
-        quantiles.exact("last_price", 0.5).alias("median_price"),
+    rows = rows.withColumn("km", F.floor(F.col("city_centers_nearest") / 1000).cast("int"))
+    return quantiles.summarise(
+        rows, ["km"],
+        listings=F.count(F.lit(1)),
+        mean_price_per_m2=F.avg("price_per_m2"),
+        median_price=("last_price", 0.5),
     )
 
 

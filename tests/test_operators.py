@@ -180,3 +180,22 @@ def test_trim_outliers_keeps_single_listing_groups(spark):
     df = spark.createDataFrame([(1, "x", 5.0)] + [(i, "y", float(i)) for i in range(2, 103)], "id int, g string, v double")
     kept = {r.id for r in clean.trim_outliers(df, "v", ["g"]).collect()}
     assert 1 in kept and 2 not in kept and 102 not in kept and 50 in kept
+
+
+def test_summarise_matches_sorted_values(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    rows = [(g, float(v), w) for g, n in (("a", 400), (None, 31), ("b", 1)) for v, w in zip(rng.normal(0, 9, n).round(1), rng.integers(-3, 4, n).tolist())]
+    rows += [("a", None, 2), ("c", None, None), ("a", 0.0, 0), ("a", 1e-300, 1), ("a", -1e300, 1)]
+    df = spark.createDataFrame(rows, "g string, v double, w int")
+    got = quantiles.summarise(df, ["g"], low=("v", 0.1), n=F.count(F.lit(1)), mid=("w", 0.5), top=("v", 0.99))
+    assert got.columns == ["g", "low", "n", "mid", "top"]
+    found = {r.g: r for r in got.collect()}
+    for g in ("a", None, "b", "c"):
+        v, w = [x for k, x, _ in rows if k == g and x is not None], [x for k, _, x in rows if k == g and x is not None]
+        assert found[g].n == sum(k == g for k, _, _ in rows)
+        for name, values, p in (("low", v, 0.1), ("mid", w, 0.5), ("top", v, 0.99)):
+            assert found[g][name] == (pytest.approx(np.quantile(values, p)) if values else None)
+    everything = [w for _, _, w in rows if w is not None]
+    assert [tuple(r) for r in quantiles.summarise(df, [], mid=("w", 0.5)).collect()] == [(np.median(everything),)]
