@@ -10,10 +10,10 @@ Three raw feeds are cleaned first:
 
 User profiles (:func:`profiles`) then fix each user's first visit,
 acquisition channel, device and region, whether they pay and what their
-acquisition cost was.  Every report joins facts to profiles only after
-aggregating the facts per user, day or month, so joins stay small; the
-crawler user that owns a tenth of all sessions is reduced to a handful of
-rows by map-side aggregation before any shuffle.
+acquisition cost was.  They come from visitor days (:func:`visitor_days`), one
+row per user and active day, which a report writes once: it reads the session
+log a single time, and even a crawler with a tenth of all sessions is only a
+few hundred rows in every join that follows.
 
 Functions named like the reports take ``(spark, root)``.
 """
@@ -106,20 +106,29 @@ def channel_day_costs(spark: SparkSession, root: str) -> DataFrame:
     return costs(spark, root).groupBy("channel", "day").agg(F.sum("costs").alias("spend"))
 
 
-def as_of(spark: SparkSession, root: str) -> DataFrame:
-    """One row: the date of the latest session start."""
-    return read_table(spark, root, "site_visits").agg(
-        F.to_date(F.max("session_start")).alias("as_of")
+def visitor_days(sess: DataFrame) -> DataFrame:
+    """One row per user and active day: the day's first session with its labels, and the number of sessions."""
+    return sess.groupBy("user_id", F.to_date("session_start").alias("day")).agg(
+        F.min(F.struct("session_start", *LABELS)).alias("start"), F.count(F.lit(1)).alias("sessions")
     )
 
 
+def written_days(spark: SparkSession, root: str) -> DataFrame:
+    """The visitor days of all sessions, written so that a report can use them several times."""
+    return session.written(visitor_days(sessions(spark, root)), "visitor_days")
+
+
+def as_of(days: DataFrame) -> DataFrame:
+    """One row: the latest day with a session."""
+    return days.agg(F.max("day").alias("as_of"))
+
+
 # ---------------------------------------------------------------- profiles
 
 
-def profiles_from(sess: DataFrame, paid: DataFrame, day_costs: DataFrame) -> DataFrame:
-    first = sess.groupBy("user_id").agg(
-        F.min(F.struct("session_start", *LABELS)).alias("_f")
-    ).select(
+def profiles_from(days: DataFrame, paid: DataFrame, day_costs: DataFrame) -> DataFrame:
+    """One row per user with first visit, acquisition labels, payer flag and acquisition cost."""
+    first = days.groupBy("user_id").agg(F.min("start").alias("_f")).select(
         "user_id",
         F.col("_f.session_start").alias("first_ts"),
         F.to_date("_f.session_start").alias("first_day"),
@@ -142,18 +151,20 @@ def profiles_from(sess: DataFrame, paid: DataFrame, day_costs: DataFrame) -> Dat
     )
 
 
-def profiles(spark: SparkSession, root: str) -> DataFrame:
-    return profiles_from(sessions(spark, root), paid_orders(spark, root), channel_day_costs(spark, root))
+def profiles(spark: SparkSession, root: str, days: DataFrame | None = None) -> DataFrame:
+    """Profiles of all users, from ``days`` if the report has written them already."""
+    days = written_days(spark, root) if days is None else days
+    return profiles_from(days, paid_orders(spark, root), channel_day_costs(spark, root))
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles(spark, root)
 
 
-def _mature(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles whose two-week window has fully happened by as_of."""
-    p = profiles(spark, root)
-    cut = as_of(spark, root).select(F.date_sub("as_of", WINDOW_DAYS - 1).alias("_cut"))
+def _mature(spark: SparkSession, root: str, days: DataFrame) -> DataFrame:
+    """Profiles whose two-week window has fully happened by the last day with a session."""
+    p = profiles(spark, root, days)
+    cut = as_of(days).select(F.date_sub("as_of", WINDOW_DAYS - 1).alias("_cut"))
     return p.crossJoin(F.broadcast(cut)).where(F.col("first_day") <= F.col("_cut")).drop("_cut")
 
 
@@ -211,8 +222,9 @@ def _cohort_revenue(prof: DataFrame, paid: DataFrame, by: list[str]) -> DataFram
 
 
 def _ltv_table(spark: SparkSession, root: str, by: list[str]) -> DataFrame:
-    prof = profiles(spark, root)
-    grid = _cohort_grid(prof, by, as_of(spark, root))
+    days = written_days(spark, root)
+    prof = profiles(spark, root, days)
+    grid = _cohort_grid(prof, by, as_of(days))
     rev = _cohort_revenue(prof, paid_orders(spark, root), by)
     df = grid.join(rev, [*by, "cohort", "age"], "left").withColumn(
         "revenue", F.coalesce("revenue", F.lit(0.0))
@@ -239,11 +251,10 @@ def cohort_roi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retention(spark: SparkSession, root: str) -> DataFrame:
-    prof = profiles(spark, root)
-    grid = _cohort_grid(prof, [], as_of(spark, root))
-    active_months = sessions(spark, root).select(
-        "user_id", dates.month_index("session_start").alias("_mi")
-    ).distinct()
+    days = written_days(spark, root)
+    prof = profiles(spark, root, days)
+    grid = _cohort_grid(prof, [], as_of(days))
+    active_months = days.select("user_id", dates.month_index("day").alias("_mi")).distinct()
     act = active_months.join(
         prof.select("user_id", dates.month_start("first_day").alias("cohort")), "user_id"
     ).withColumn("age", (F.col("_mi") - dates.month_index("cohort")).cast("int")).groupBy(
@@ -258,7 +269,7 @@ def retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roi_dynamics(spark: SparkSession, root: str) -> DataFrame:
-    users = _two_week_revenue(_mature(spark, root), paid_orders(spark, root))
+    users = _two_week_revenue(_mature(spark, root, written_days(spark, root)), paid_orders(spark, root))
     g = users.groupBy("channel", dates.week_start("first_day").alias("week_start")).agg(
         F.count(F.lit(1)).alias("users"),
         F.avg("acquisition_cost").alias("cac"),
@@ -282,7 +293,7 @@ def _by_dimension(users: DataFrame, aggs: list[Column]) -> DataFrame:
 
 
 def payer_conversion_by_dimension(spark: SparkSession, root: str) -> DataFrame:
-    users = _two_week_revenue(_mature(spark, root), paid_orders(spark, root))
+    users = _two_week_revenue(_mature(spark, root, written_days(spark, root)), paid_orders(spark, root))
     # a user converts with any paid order before first_day + 14 days
     conv = paid_orders(spark, root).join(users.select("user_id", "first_day"), "user_id").where(
         F.col("ordered_at") < F.date_add("first_day", WINDOW_DAYS).cast("timestamp_ntz")
@@ -296,7 +307,7 @@ def payer_conversion_by_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ltv_roi_by_dimension(spark: SparkSession, root: str) -> DataFrame:
-    users = _two_week_revenue(_mature(spark, root), paid_orders(spark, root))
+    users = _two_week_revenue(_mature(spark, root, written_days(spark, root)), paid_orders(spark, root))
     g = _by_dimension(users, [
         F.count(F.lit(1)).alias("users"),
         F.sum("revenue14").alias("_rev"),
@@ -308,9 +319,9 @@ def ltv_roi_by_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retention_by_payer(spark: SparkSession, root: str) -> DataFrame:
-    users = _mature(spark, root).select("user_id", "payer", "first_day")
-    active = sessions(spark, root).select("user_id", F.to_date("session_start").alias("day")).distinct()
-    act = active.join(users, "user_id").withColumn(
+    days = written_days(spark, root)
+    users = _mature(spark, root, days).select("user_id", "payer", "first_day")
+    act = days.select("user_id", "day").join(users, "user_id").withColumn(
         "age", F.datediff("day", "first_day")
     ).where(F.col("age").between(0, WINDOW_DAYS - 1)).groupBy("payer", "age").agg(
         F.count(F.lit(1)).alias("active")
@@ -329,9 +340,8 @@ def retention_by_payer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_users(spark: SparkSession, root: str) -> DataFrame:
-    ud = read_table(spark, root, "site_visits").select(
-        "user_id", F.to_date("session_start").alias("day")
-    ).distinct()
+    visits = read_table(spark, root, "site_visits")
+    ud = session.written(visits.select("user_id", F.to_date("session_start").alias("day")).distinct(), "active_users")
     daily = ud.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
     weekly = ud.groupBy(dates.week_start("day").alias("_w")).agg(F.count_distinct("user_id").alias("wau"))
     monthly = ud.groupBy(dates.month_start("day").alias("_m")).agg(F.count_distinct("user_id").alias("mau"))
@@ -344,32 +354,35 @@ def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
     v = read_table(spark, root, "site_visits").select("user_id", F.to_date("session_start").alias("day"))
     daily = v.groupBy(F.col("day").alias("period")).agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.approx_count_distinct("user_id", 0.01).alias("approx_users"),
+        F.approx_count_distinct("user_id", 0.005).alias("approx_users"),
     ).withColumn("grain", F.lit("day"))
     monthly = v.groupBy(dates.month_start("day").alias("period")).agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.approx_count_distinct("user_id", 0.01).alias("approx_users"),
+        F.approx_count_distinct("user_id", 0.005).alias("approx_users"),
     ).withColumn("grain", F.lit("month"))
     return daily.unionByName(monthly).select("grain", "period", "sessions", "approx_users")
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
-    prof = profiles(spark, root).select("user_id", "first_ts")
+    """Users at each step: a first visit, a second within two weeks of it, then an order in the same two weeks."""
+    # Spark keeps only each user's first two sessions before it shuffles them
+    turn = F.row_number().over(Window.partitionBy("user_id").orderBy("session_start"))
+    early = sessions(spark, root).select("user_id", "session_start", turn.alias("turn")).where("turn <= 2")
+    nth = lambda n: F.max(F.when(F.col("turn") == n, F.col("session_start")))
     limit = F.col("first_ts") + F.expr(f"interval {WINDOW_DAYS} days")
-    repeat = sessions(spark, root).select("user_id", "session_start").join(prof, "user_id").where(
-        (F.col("session_start") > F.col("first_ts")) & (F.col("session_start") <= limit)
-    ).groupBy("user_id", "first_ts").agg(F.min("session_start").alias("repeat_ts"))
-    ordered = paid_orders(spark, root).select("user_id", "ordered_at").join(repeat, "user_id").where(
-        (F.col("ordered_at") > F.col("repeat_ts")) & (F.col("ordered_at") <= limit)
-    ).select("user_id").distinct()
-    counts = (
-        prof.agg(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("step"), F.lit("first_visit").alias("step_name"), "n")
-        .unionByName(repeat.agg(F.count(F.lit(1)).alias("n")).select(F.lit(2).alias("step"), F.lit("repeat_visit").alias("step_name"), "n"))
-        .unionByName(ordered.agg(F.count(F.lit(1)).alias("n")).select(F.lit(3).alias("step"), F.lit("order").alias("step_name"), "n"))
-    )
+    users = early.groupBy("user_id").agg(nth(1).alias("first_ts"), nth(2).alias("second_ts")).select(
+        "user_id", limit.alias("limit"), F.when(F.col("second_ts") <= limit, F.col("second_ts")).alias("repeat_ts")
+    )
+    bought = (F.col("ordered_at") > F.col("repeat_ts")) & (F.col("ordered_at") <= F.col("limit"))
+    steps = users.join(paid_orders(spark, root).select("user_id", "ordered_at"), "user_id", "left").groupBy(
+        "user_id", "repeat_ts"
+    ).agg(F.coalesce(F.bool_or(bought), F.lit(False)).alias("bought"))
+    counts = steps.agg(
+        F.count(F.lit(1)).alias("visited"), F.count("repeat_ts").alias("returned"), F.count_if("bought").alias("ordered")
+    ).select(F.expr("stack(3, 1, 'first_visit', visited, 2, 'repeat_visit', returned, 3, 'order', ordered) as (step, step_name, n)"))
     w = Window.orderBy("step")  # three rows
     return counts.select(
-        F.col("step").cast("int").alias("step"), "step_name", F.col("n").cast("long").alias("users"),
+        "step", "step_name", F.col("n").alias("users"),
         F.coalesce(ratio(F.col("n"), F.lag("n").over(w)), F.when(F.col("step") == 1, F.lit(1.0))).alias("step_conversion"),
         ratio(F.col("n"), F.first("n").over(w.rowsBetween(Window.unboundedPreceding, 0))).alias("overall_conversion"),
     )
@@ -495,10 +508,11 @@ def marketing_load(spark: SparkSession, root: str) -> DataFrame:
     s = sessions(spark, root)
     out = session.fresh_dir(spark, "marketing_load")
     s.write.mode("overwrite").parquet(f"{out}/sessions")
+    s = spark.read.schema(s.schema).parquet(f"{out}/sessions")
     s.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/quarantine_sessions")
     current_orders(read_table(spark, root, "web_orders")).write.mode("overwrite").parquet(f"{out}/orders")
     costs(spark, root).write.mode("overwrite").parquet(f"{out}/costs")
-    return spark.read.parquet(f"{out}/sessions")
+    return s
 
 
 def orders_change_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -541,16 +555,15 @@ def apply_order_changes(spark: SparkSession, table: str, changes: DataFrame) ->
 
 def marketing_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Daily dashboard per channel, written partitioned by month."""
-    sess = sessions(spark, root)
+    sess = session.written(sessions(spark, root), "sessions")
     out = session.fresh_dir(spark, "marketing_dashboard")
     sess.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/quarantine_sessions")
     paid = paid_orders(spark, root)
-    prof = profiles_from(sess, paid, channel_day_costs(spark, root))
+    days = session.written(visitor_days(sess), "visitor_days")
+    prof = profiles_from(days, paid, channel_day_costs(spark, root))
     chan = prof.select("user_id", "channel")
     new = prof.groupBy(F.col("first_day").alias("day"), "channel").agg(F.count(F.lit(1)).alias("new_users"))
-    active = sess.select("user_id", F.to_date("session_start").alias("day")).distinct().join(
-        chan, "user_id"
-    ).groupBy("day", "channel").agg(F.count(F.lit(1)).alias("active_users"))
+    active = days.join(chan, "user_id").groupBy("day", "channel").agg(F.count(F.lit(1)).alias("active_users"))
     orders = paid.join(chan, "user_id", "left").withColumn(
         "channel", F.coalesce("channel", F.lit("unknown"))
     ).groupBy(F.to_date("ordered_at").alias("day"), "channel").agg(
@@ -580,17 +593,14 @@ def marketing_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 def session_depth_by_channel(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Sessions per user in the first ``days`` days, by acquisition channel and device."""
-    # a user has one row for each active day, so even a crawler's history stays small
-    daily = sessions(spark, root).groupBy("user_id", F.to_date("session_start").alias("day")).agg(
-        F.min(F.struct("session_start", *LABELS)).alias("start"), F.count(F.lit(1)).alias("sessions")
-    )
+    daily = written_days(spark, root)
     user = Window.partitionBy("user_id")
     early = daily.withColumns({"start": F.min("start").over(user), "first_day": F.min("day").over(user)}).where(
         F.col("day") < F.date_add("first_day", days)
     )
     label = lambda name: F.coalesce(F.first(f"start.{name}"), F.lit("unknown")).alias(name)
     users = early.groupBy("user_id", "first_day").agg(label("channel"), label("device"), F.sum("sessions").alias("depth"))
-    users = users.crossJoin(F.broadcast(as_of(spark, root)))  # one row
+    users = users.crossJoin(F.broadcast(as_of(daily)))  # one row
     return users.where(F.col("first_day") <= F.date_sub("as_of", days - 1)).groupBy("channel", "device").agg(
         F.count(F.lit(1)).alias("users"), F.sum("depth").alias("sessions"),
         F.avg("depth").alias("sessions_per_user"), quantiles.exact("depth", 0.5).alias("median_sessions"),

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,3 +46,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A name for one run's own folder under the shared folder; Spark makes it on the first write."""
     return os.path.join(shared_dir(spark), "bizmetrics", job, uuid.uuid4().hex)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared work folder and read it back.
+
+    Cuts the lineage, so that several consumers read the rows instead of
+    computing them again, and a lost executor costs only a read.
+    """
+    path = os.path.join(fresh_dir(df.sparkSession, job), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
