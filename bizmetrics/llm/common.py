@@ -1,23 +1,6 @@
 """Small helpers that the text operators share."""
 
-from __future__ import annotations
-
-import os
-
-from pyspark.sql import DataFrame
-
-from .. import session
+from ..session import written
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \\t\\n\\x0B\\f\\r"
-
-
-def written(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared work folder and read it back.
-
-    Cuts the lineage, so that several consumers read the rows instead of
-    computing them again, and a lost executor costs only a read.
-    """
-    path = os.path.join(session.fresh_dir(df.sparkSession, job), "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

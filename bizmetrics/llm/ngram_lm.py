@@ -4,7 +4,9 @@ Training counts all words and word pairs.  A pair's count is rounded down to a
 power of two, and the filter holds the pair once for each power up to it.  A
 worker finds a count again by asking for one power after another until the
 filter says no.  So the counts of millions of pairs need a few bits each, and
-the filter can be sent to every worker.
+the filter can be sent to every worker.  If a corpus has more pairs than one
+filter may hold, they are dealt over several, and the texts are scored with one
+after another; what each adds to a text's score is summed.
 
 A word's probability after another mixes the pair's count with the word's own
 probability, which counts for ``STRENGTH`` observations.  Single words have
@@ -32,7 +34,7 @@ from .common import written
 STRENGTH = 2000.0
 #: Words in the table that every worker gets.
 FREQUENT = 1 << 20
-#: Bits for each pair and power of two, bits set for it, and the largest filter.
+#: Bits for each pair and power of two, bits set for it, and the largest filter sent to workers.
 BITS, PROBES, FILTER_BYTES = 10, 4, 256 << 20
 #: The filter is built in segments of this many bits; a pair stays within one.
 SEGMENT = 1 << 20
@@ -93,8 +95,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 class CountFilter:
     """Counts rounded down to powers of two, found by repeated membership probes."""
 
-    def __init__(self, bits: np.ndarray, lowest: int):
-        self.bits, self.lowest = bits, lowest
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
 
     @staticmethod
     def places(keys: np.ndarray, power: int, segments: int) -> np.ndarray:
@@ -106,7 +108,7 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The largest power of two that each key is held for, or 0."""
-        out, left, power = np.zeros(len(keys)), np.arange(len(keys)), self.lowest
+        out, left, power = np.zeros(len(keys)), np.arange(len(keys)), 1
         segments = len(self.bits) * 8 // SEGMENT
         while len(left) and segments and power < 63:
             held = np.ones(len(left), bool)
@@ -118,29 +120,33 @@ class CountFilter:
         return out
 
 
-def build_filter(pairs: DataFrame, max_bytes: int = FILTER_BYTES) -> CountFilter:
-    """The filter of all pairs ``key, n`` that occur at least twice.
+def _powers(pairs: DataFrame) -> DataFrame:
+    """``key, power`` of the pairs that occur at least twice; a pair takes ``power`` entries of a filter."""
+    return pairs.where("n >= 2").select("key", F.floor(F.log2(F.col("n") + F.lit(0.5))).cast("int").alias("power"))
 
-    If they need more than ``max_bytes``, the lowest powers of two are left out,
-    as many as it takes; pairs below count as unseen then.
-    """
-    power = F.floor(F.log2(F.col("n") + F.lit(0.5))).cast("int")
-    pairs = pairs.where("n >= 2").select("key", power.alias("power"))
-    sizes = {r.power: r.n for r in pairs.groupBy("power").agg(F.count("*").alias("n")).collect()}
-    entries = lambda low: sum(n * (p - low + 1) for p, n in sizes.items() if p >= low)
-    lowest = 1
-    while entries(lowest) * BITS > 8 * max_bytes:
-        lowest += 1
-    segments = -(-entries(lowest) * BITS // SEGMENT)
+
+def _bits(powers: DataFrame) -> int:
+    return (powers.agg(F.sum("power").alias("entries")).first().entries or 0) * BITS
+
+
+def filters_needed(pairs: DataFrame, max_bytes: int = FILTER_BYTES) -> int:
+    """Over how many filters the pairs ``key, n`` are dealt, so that each keeps to ``max_bytes``."""
+    return max(1, -(-_bits(_powers(pairs)) // (8 * max_bytes)))
+
+
+def build_filter(pairs: DataFrame, part: int = 0, parts: int = 1) -> CountFilter:
+    """The filter of the pairs ``key, n`` whose leading 20 bits, modulo ``parts``, are ``part``."""
+    kept = _powers(pairs).where(F.shiftrightunsigned("key", 44) % parts == part)
+    segments = -(-_bits(kept) // SEGMENT)
     if not segments:
-        return CountFilter(np.zeros(0, np.uint8), lowest)
+        return CountFilter(np.zeros(0, np.uint8))
     segment = F.pmod(F.shiftrightunsigned("key", 20), F.lit(segments)).cast("int")
 
     def fill(batches):
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
             keys, powers = batch["key"].to_numpy().view(np.uint64), batch["power"].to_numpy()
-            for power in range(lowest, int(powers.max(initial=0)) + 1):
+            for power in range(1, int(powers.max(initial=0)) + 1):
                 places = CountFilter.places(keys[powers >= power], power, segments).ravel()
                 owners = places // np.uint64(SEGMENT)
                 for own in np.unique(owners).tolist():
@@ -148,27 +154,27 @@ def build_filter(pairs: DataFrame, max_bytes: int = FILTER_BYTES) -> CountFilter
         for own, bits in parts.items():
             yield pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["segment", "bits"])
 
-    kept = pairs.where(F.col("power") >= lowest).repartition(segments, segment)
-    table = kept.mapInArrow(fill, "segment int, bits binary").toArrow()
+    table = kept.repartition(segments, segment).mapInArrow(fill, "segment int, bits binary").toArrow()
     bits = np.zeros(segments * SEGMENT // 8, np.uint8)
     for own, part in zip(table["segment"].to_pylist(), table["bits"].to_pylist()):
         bits[own * SEGMENT // 8 : (own + 1) * SEGMENT // 8] |= np.frombuffer(part, np.uint8)
-    return CountFilter(bits, lowest)
+    return CountFilter(bits)
 
 
 @dataclass
 class Model:
-    """What training leaves: totals, exact counts of rare words as a table, the rest for workers."""
+    """What training leaves: totals, counts of frequent words for workers, those of rare words and pairs as tables."""
 
     tokens: int
     distinct: int
     rare: DataFrame
     keys: np.ndarray
     counts: np.ndarray
-    pairs: CountFilter
+    pairs: DataFrame
+    filters: int
 
 
-def train(texts: DataFrame, frequent: int = FREQUENT) -> Model:
+def train(texts: DataFrame, frequent: int = FREQUENT, filter_bytes: int = FILTER_BYTES) -> Model:
     """Count all words and pairs of ``texts`` (a frame of one column)."""
     ngrams = written(count_ngrams(texts), "ngrams")
     words = ngrams.where("words = 1").select("key", "n")
@@ -185,8 +191,8 @@ def train(texts: DataFrame, frequent: int = FREQUENT) -> Model:
     table = words.where(F.col("n") >= least).toArrow()
     keys, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(keys)
-    pairs = build_filter(ngrams.where("words = 2").select("key", "n"))
-    return Model(tokens, distinct, words.where(F.col("n") < least), keys[order], counts[order], pairs)
+    pairs = ngrams.where("words = 2").select("key", "n")
+    return Model(tokens, distinct, words.where(F.col("n") < least), keys[order], counts[order], pairs, filters_needed(pairs, filter_bytes))
 
 
 def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text", strength: float = STRENGTH) -> DataFrame:
@@ -195,44 +201,73 @@ def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text",
     ``base_score`` is the log10 probability under single words with one added to
     each count, ``score`` that of the model.  ``n_known`` tokens occur in training.
     """
-    total = model.tokens + model.distinct + 1
-    shared = df.sparkSession.sparkContext.broadcast((model.keys, model.counts, model.pairs))
-
-    def rate(texts):
-        keys, counts, pairs = shared.value
-        for hashes, sizes in _blocks(texts, SCORE_BLOCK):
-            at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-            known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            n = np.where(known, counts[at] if len(keys) else 0, 0).astype(float)
-            single = (n + 1) / total
-            base, full = np.where(known, np.log10(single), 0), np.where(known, np.log10(single), 0)
-            after = _inner(sizes)
-            after = after[known[after - 1]]
-            before, both = n[after - 1], known[after]
-            seen = np.zeros(len(after))
-            found = pairs.counts(pair_keys(hashes[after - 1][both], hashes[after][both]))
-            # a pair is never more frequent than its words, which also catches false hits
-            seen[both] = np.minimum(found, np.minimum(before[both], n[after][both]))
-            own = np.where(both, single[after], 1.0)
-            full[after] = np.log10((np.where(both, seen, 0) + strength * own) / (before + strength))
-            starts = np.r_[0, np.cumsum(sizes)[:-1]]
-            rare = np.split(hashes.view(np.int64), starts[1:])
-            masks = np.split(~known, starts[1:])
-            yield sizes, np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(base, starts), np.add.reduceat(full, starts), [r[m] for r, m in zip(rare, masks)]
-
-    def rate_batches(batches):
-        for batch in batches:
-            first = 0
-            for sizes, known, base, full, rare in rate(x.as_py() for x in batch["text"]):
-                ids = batch["key"].slice(first, len(sizes))
-                first += len(sizes)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(known), pa.array(base), pa.array(full), pa.array(rare, pa.list_(pa.int64()))], ["key", "n_tokens", "n_known", "base", "full", "rare"])
+    total, parts = model.tokens + model.distinct + 1, model.filters
+    texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    if parts > 1:
+        texts = written(texts, "texts")  # each filter's pass must see the same row numbers
+
+    def counts_of(hashes, keys, counts):
+        """Exact counts of the frequent words, 0 for others."""
+        if not len(keys):
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        return np.where(keys[at] == hashes, counts[at], 0).astype(float)
+
+    def gain(hashes, sizes, n, pairs, part):
+        """What the pair that ends at each token adds to its log10 probability, for pairs of one filter."""
+        out, at = np.zeros(len(hashes)), _inner(sizes)
+        at = at[(n[at - 1] > 0) & (n[at] > 0)]
+        found = pair_keys(hashes[at - 1], hashes[at])
+        if parts > 1:
+            own = (found >> np.uint64(44)) % np.uint64(parts) == part
+            at, found = at[own], found[own]
+        # a pair is never more frequent than its words, which also catches false hits
+        seen = np.minimum(pairs.counts(found), np.minimum(n[at - 1], n[at]))
+        out[at] = np.log10(1 + seen * total / (strength * (n[at] + 1)))
+        return out
+
+    def rater(shared, part):
+        """Scores of the words and the first filter's pairs, or only what a later filter adds."""
+
+        def rate(batches):
+            keys, counts, pairs = shared.value
+            for batch in batches:
+                first = 0
+                for hashes, sizes in _blocks((x.as_py() for x in batch["text"]), SCORE_BLOCK):
+                    rows, ids = batch["row"].slice(first, len(sizes)), batch["key"].slice(first, len(sizes))
+                    first += len(sizes)
+                    starts = np.r_[0, np.cumsum(sizes)[:-1]]
+                    n = counts_of(hashes, keys, counts)
+                    full = gain(hashes, sizes, n, pairs, part)
+                    if part:
+                        yield pa.RecordBatch.from_arrays([rows, pa.array(np.add.reduceat(full, starts))], ["row", "gain"])
+                        continue
+                    known = n > 0
+                    base = np.where(known, np.log10((n + 1) / total), 0)
+                    full += base
+                    after = _inner(sizes)
+                    after = after[known[after - 1]]
+                    full[after] += np.log10(strength / (n[after - 1] + strength))
+                    rare = [h[~k] for h, k in zip(np.split(hashes.view(np.int64), starts[1:]), np.split(known, starts[1:]))]
+                    sums = (sizes, np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(base, starts), np.add.reduceat(full, starts))
+                    yield pa.RecordBatch.from_arrays(
+                        [rows, ids, *map(pa.array, sums), pa.array(rare, pa.list_(pa.int64()))],
+                        ["row", "key", "n_tokens", "n_known", "base", "full", "rare"],
+                    )
+
+        return rate
+
+    def scored(part, schema):
+        shared = df.sparkSession.sparkContext.broadcast((model.keys, model.counts, build_filter(model.pairs, part, parts)))
+        out = written(texts.mapInArrow(rater(shared, part), schema), "scores")
+        shared.destroy()  # workers hold one filter at a time
+        return out
 
     kind = df.schema[key].dataType.simpleString()
-    rated = df.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        rate_batches, f"key {kind}, n_tokens bigint, n_known bigint, base double, full double, rare array<bigint>"
-    )
-    rated = written(rated.withColumn("row", F.monotonically_increasing_id()), "scores")
+    rated = scored(0, f"row bigint, key {kind}, n_tokens bigint, n_known bigint, base double, full double, rare array<bigint>")
+    for part in range(1, parts):
+        more = scored(part, "row bigint, gain double")
+        rated = written(rated.join(more, "row").withColumn("full", F.col("full") + F.col("gain")).drop("gain"), "scores")
     words = rated.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     n = F.coalesce("n", F.lit(0))
     rare = words.join(model.rare, words["word"] == model.rare["key"], "left").groupBy("row").agg(

@@ -198,8 +198,22 @@ def test_filter_never_understates_a_count(spark):
     found = ngram_lm.build_filter(pairs).counts(keys.view(np.uint64))
     floor = np.where(n >= 2, 2.0 ** np.floor(np.log2(n)), 0)
     assert (found >= floor).all() and (found == floor).mean() > 0.95
-    small = ngram_lm.build_filter(pairs, max_bytes=4000)
-    assert small.lowest > 1 and (small.counts(keys.view(np.uint64))[n >= 64] >= 64).all()
+    parts = ngram_lm.filters_needed(pairs, max_bytes=8000)
+    assert parts > 1
+    split = sum(ngram_lm.build_filter(pairs, k, parts).counts(keys.view(np.uint64)) * ((keys >> 44) % parts == k) for k in range(parts))
+    assert (split >= floor).all() and (split == floor).mean() > 0.95
+
+
+def test_scores_do_not_depend_on_the_number_of_filters(spark):
+    _, df = corpus(spark, 40)
+    rows = []
+    for size in (ngram_lm.FILTER_BYTES, 1500):
+        model = ngram_lm.train(df.select("text"), filter_bytes=size)
+        rows.append((model.filters, sorted((r.n_tokens, r.base_score, r.score) for r in ngram_lm.score(df, model, strength=5.0).collect())))
+    (one, whole), (several, dealt) = rows
+    assert one == 1 < several <= 8
+    # filters differ only in their rare false hits
+    assert np.allclose([r[2] for r in whole], [r[2] for r in dealt], rtol=0.01)
 
 
 def test_archive_round_trip(spark, scratch_dir):
