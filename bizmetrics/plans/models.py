@@ -13,6 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,68 +52,56 @@ def _fill(df: DataFrame, cols: list[str], value: float = -1.0) -> DataFrame:
 # ---------------------------------------------------------------- flat prices
 
 
-# Fit settings of the price gradient model.
-MIN_FIT_ROWS = 30        # localities with fewer priced, located adverts use their median
-FIRST_TRIM = 1.0         # log-price distance from the locality median kept for the first fit
-REFIT_TRIM = 0.7         # residual kept for the refit
+# A locality's typical price leans on the overall one as if that were this many adverts.
+PRIOR_ADVERTS = 5.0
+_FLAT_NUMBERS = ["rooms", "ceiling_height", "floors_total", "floor"]
+_FLAT_FEATURES = ["typical", "km_off", "km_off_typical", "km_missing", "log_area",
+                  *_FLAT_NUMBERS, *(f"{c}_missing" for c in _FLAT_NUMBERS)]
 
 
 def held_out(listing_id) -> F.Column:
     return (listing_id % 5) == 0
 
 
-def _log_price(df: DataFrame) -> DataFrame:
-    return df.withColumns({
-        "_lp": F.log(F.col("price_per_m2")),
-        "_km": F.col("city_centers_nearest") / 1000.0,
-    })
-
-
-def fit_price_gradient(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Learn log price per m2 as a_loc + b_loc * km from the centre, per locality.
+def flat_features(listings: DataFrame, train: DataFrame) -> DataFrame:
+    """``listings`` with the numbers a price is learned from, all of them filled.
 
-    A robust two-pass least-squares fit: rows far from the locality's
-    median are left out of the first fit, rows far from the first line out
-    of the refit, so typo prices do not bend the line.  Every step is a
-    grouped aggregate, so a locality with most adverts is still split over
-    many tasks.  Returns (per-locality fits, one row of overall median).
+    ``typical`` is the median log price per m2 of the locality in ``train``,
+    drawn towards the overall one; a locality without adverts there gets the
+    overall one.  ``km_off`` says how much farther from the centre a flat is
+    than the locality's average flat.
     """
-    t = _log_price(train)
-    med = t.groupBy("locality").agg(F.percentile_approx("_lp", 0.5, 10000).alias("_med"))
-    overall = t.agg(F.percentile_approx("_lp", 0.5, 10000).alias("_all"))
-    located = t.where(F.col("_km").isNotNull()).join(med, ["locality"])
-
-    def fit(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("locality").agg(
-            F.regr_intercept("_lp", "_km").alias("_a"), F.regr_slope("_lp", "_km").alias("_b"),
-            F.count(F.lit(1)).alias("_n"),
-        )
-
-    first = fit(located.where(F.abs(F.col("_lp") - F.col("_med")) < FIRST_TRIM))
-    refit = fit(located.join(first, ["locality"]).where(
-        F.abs(F.col("_lp") - (F.col("_a") + F.col("_b") * F.col("_km"))) < REFIT_TRIM
-    ).select("locality", "_lp", "_km"))
-    lines = refit.where((F.col("_n") >= MIN_FIT_ROWS) & F.col("_b").isNotNull()).select("locality", "_a", "_b")
-    return med.join(lines, ["locality"], "left"), overall
-
-
-def predict_price(listings: DataFrame, fits: DataFrame, overall: DataFrame) -> DataFrame:
-    """Price estimate from the fitted line, else the locality median, else the overall median."""
-    df = _log_price(listings).join(fits, listings["locality"].eqNullSafe(fits["locality"]), "left").drop(
-        fits["locality"]
-    ).crossJoin(F.broadcast(overall))  # one row
-    line = F.when(F.col("_b").isNotNull() & F.col("_km").isNotNull(), F.col("_a") + F.col("_b") * F.col("_km"))
-    log_ppm2 = F.coalesce(line, F.col("_med"), F.col("_all"))
-    return df.withColumn("predicted_price", F.col("total_area") * F.exp(log_ppm2))
+    price, km = F.log("price_per_m2"), F.col("city_centers_nearest") / 1000.0
+    stats = [F.percentile_approx(price, 0.5, 10000).alias("median"), F.avg(km).alias("km"), F.count(F.lit(1)).alias("n")]
+    overall = train.agg(*stats[:1]).withColumnRenamed("median", "overall")  # one row
+    places = train.groupBy(F.col("locality").alias("place")).agg(*stats)
+    df = listings.join(places, F.col("locality").eqNullSafe(F.col("place")), "left").crossJoin(F.broadcast(overall))
+    n = F.coalesce("n", F.lit(0))
+    leaning = (n * F.coalesce("median", F.lit(0.0)) + PRIOR_ADVERTS * F.col("overall")) / (n + PRIOR_ADVERTS)
+    df = df.withColumns({
+        "typical": leaning,
+        "km_off": F.coalesce(km - F.col("km"), F.lit(0.0)),
+        "km_missing": km.isNull().cast("double"),
+        "log_area": F.log("total_area"),
+        "log_price": price,
+    }).withColumn("km_off_typical", F.col("km_off") * (F.col("typical") - F.col("overall")))
+    return _fill(df, _FLAT_NUMBERS, 0.0).select("listing_id", "total_area", "log_price", *_FLAT_FEATURES)
 
 
 def flat_price_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on four fifths of the clean listings and price the held-out fifth."""
+    """Learn prices per m2 from four fifths of the clean listings and price the held-out fifth.
+
+    The regression's Huber loss keeps mistyped prices from bending it, so it
+    learns from every advert.
+    """
     listings = prop.clean_listings(spark, root)
-    train = listings.where(~held_out(F.col("listing_id")))
-    test = listings.where(held_out(F.col("listing_id")))
-    fits, overall = fit_price_gradient(train)
-    return predict_price(test, fits, overall).select("listing_id", "predicted_price")
+    df = _materialised(flat_features(listings, listings.where(~held_out(F.col("listing_id")))))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=_FLAT_FEATURES, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="log_price", loss="huber", maxIter=200),
+    ]).fit(df.where(~held_out(F.col("listing_id"))))
+    priced = model.transform(df.where(held_out(F.col("listing_id"))))
+    return priced.select("listing_id", (F.col("total_area") * F.exp("prediction")).alias("predicted_price"))
 
 
 def baseline_flat_price(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_flat_price_model_beats_locality_median(spark, root):
     assert pred.where(F.col("predicted_price").isNull() | (F.col("predicted_price") <= 0)).count() == 0
     model_err = median_abs_pct_error(pred, clean, "predicted_price")
     base_err = median_abs_pct_error(models.baseline_flat_price(spark, root), clean, "baseline_price")
-    assert model_err < base_err
+    assert model_err <= 0.9 * base_err
 
 
 def test_payer_propensity_ranks_held_out_payers(spark, root):
