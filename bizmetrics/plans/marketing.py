@@ -535,7 +535,7 @@ def apply_order_changes(spark: SparkSession, table: str, changes: DataFrame) ->
         "order_id", "user_id", "ordered_at", "revenue", F.lower(F.trim("status")).alias("status"),
         "updated_at", F.array("updated_at").alias("seen_updates"),
     )
-    current = tables.read_latest(spark, table)
+    current = tables.read_touched(spark, table, batch, ["order_id"])
     if current is not None:
         touched = current.join(batch.select("order_id").distinct(), "order_id", "left_semi")
         batch = batch.unionByName(touched.select(*batch.columns))

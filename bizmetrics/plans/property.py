@@ -99,7 +99,7 @@ def write_clean_listings(spark: SparkSession, root: str, out: str) -> dict[str,
     """Read raw adverts, write the clean listings table and the quarantine table."""
     good, bad = ingest_listings(read_table(spark, root, "flat_listings"))
     paths = {"listings": f"{out}/listings", "quarantine": f"{out}/quarantine"}
-    tables.write_version(good, paths["listings"])
+    tables.write_version(good, paths["listings"], ["listing_id"])
     bad.write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
@@ -127,7 +127,7 @@ def listings_upsert(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "flat_listings")
     table = f"{session.fresh_dir(spark, 'listings_upsert')}/listings"
     first, _ = ingest_listings(raw.where(F.col("first_day_exposition") < "2018-01-01"))
-    tables.write_version(first, table)
+    tables.write_version(first, table, ["listing_id"])
     merge_listings(spark, table, raw)
     return tables.read_latest(spark, table).select(*CLEAN_COLUMNS)
 

@@ -139,7 +139,7 @@ def test_listings_merge_twice_changes_nothing(spark, tables_root, scratch_dir):
     raw = spark.read.parquet(os.path.join(root, "flat_listings.parquet"))
     table = os.path.join(scratch_dir, "listings")
     first, _ = prop.ingest_listings(raw.where("first_day_exposition < '2018-01-01'"))
-    versioned.write_version(first, table)
+    versioned.write_version(first, table, ["listing_id"])
     prop.merge_listings(spark, table, raw)
     once = sorted(map(tuple, versioned.read_latest(spark, table).select(*prop.CLEAN_COLUMNS).collect()), key=str)
     prop.merge_listings(spark, table, raw)
@@ -148,6 +148,24 @@ def test_listings_merge_twice_changes_nothing(spark, tables_root, scratch_dir):
     assert len({r[0] for r in twice}) == len(twice)
 
 
+def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "merged")
+    files = lambda: set(versioned.read_latest(spark, table).inputFiles())
+    rows = lambda: {r.k: r.v for r in versioned.read_latest(spark, table).collect()}
+    versioned.write_version(spark.range(200).selectExpr("id as k", "'old' as v"), table, ["k"])
+    before, batch = files(), spark.createDataFrame([(7, "new"), (500, "new")], "k bigint, v string")
+    versioned.upsert(spark, table, batch, ["k"])
+    want = {k: "old" for k in range(200)} | {7: "new", 500: "new"}
+    assert rows() == want and 0 < len(before - files()) <= len(before) / 4
+    versioned.upsert(spark, table, batch, ["k"])
+    assert rows() == want
+    # a write that died before its commit leaves the table as it was
+    os.makedirs(os.path.join(table, "version=4"))
+    assert rows() == want
+    versioned.upsert(spark, table, batch.limit(0), ["k"])
+    assert rows() == want
+
+
 def test_price_drivers_keep_a_factor_without_values(spark, scratch_dir):
     flats = [dict(listing_id=i, first_day_exposition="2018-01-01T00:00:00", floor=1, last_price=1e6 * i, total_area=10.0 * i,
                   rooms=i, open_plan=False, studio=False, total_images=0, locality_name="x", kitchen_area=None) for i in range(3, 8)]
