@@ -108,7 +108,7 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The largest power of two that each key is held for, or 0."""
-        out, left, power = np.zeros(len(keys)), np.arange(len(keys)), 1
+        out, left, power = np.zeros(len(keys)), np.arange(len(keys)), 0
         segments = len(self.bits) * 8 // SEGMENT
         while len(left) and segments and power < 63:
             held = np.ones(len(left), bool)
@@ -121,12 +121,12 @@ class CountFilter:
 
 
 def _powers(pairs: DataFrame) -> DataFrame:
-    """``key, power`` of the pairs that occur at least twice; a pair takes ``power`` entries of a filter."""
-    return pairs.where("n >= 2").select("key", F.floor(F.log2(F.col("n") + F.lit(0.5))).cast("int").alias("power"))
+    """``key, power`` of the pairs; a pair takes ``power + 1`` entries of a filter, as one that occurs once has power 0."""
+    return pairs.select("key", F.floor(F.log2(F.col("n") + F.lit(0.5))).cast("int").alias("power"))
 
 
 def _bits(powers: DataFrame) -> int:
-    return (powers.agg(F.sum("power").alias("entries")).first().entries or 0) * BITS
+    return (powers.agg(F.sum(F.col("power") + 1).alias("entries")).first().entries or 0) * BITS
 
 
 def filters_needed(pairs: DataFrame, max_bytes: int = FILTER_BYTES) -> int:
@@ -146,7 +146,7 @@ def build_filter(pairs: DataFrame, part: int = 0, parts: int = 1) -> CountFilter
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
             keys, powers = batch["key"].to_numpy().view(np.uint64), batch["power"].to_numpy()
-            for power in range(1, int(powers.max(initial=0)) + 1):
+            for power in range(int(powers.max(initial=-1)) + 1):
                 places = CountFilter.places(keys[powers >= power], power, segments).ravel()
                 owners = places // np.uint64(SEGMENT)
                 for own in np.unique(owners).tolist():

@@ -196,7 +196,7 @@ def test_filter_never_understates_a_count(spark):
     keys, n = np.unique(rng.integers(0, 2**62, 5000)), rng.integers(1, 70, 5000)
     pairs = spark.createDataFrame(list(zip(keys.tolist(), n.tolist())), "key bigint, n bigint")
     found = ngram_lm.build_filter(pairs).counts(keys.view(np.uint64))
-    floor = np.where(n >= 2, 2.0 ** np.floor(np.log2(n)), 0)
+    floor = 2.0 ** np.floor(np.log2(n))
     assert (found >= floor).all() and (found == floor).mean() > 0.95
     parts = ngram_lm.filters_needed(pairs, max_bytes=8000)
     assert parts > 1
@@ -204,6 +204,13 @@ def test_filter_never_understates_a_count(spark):
     assert (split >= floor).all() and (split == floor).mean() > 0.95
 
 
+def test_a_pair_seen_once_counts(spark):
+    df = spark.createDataFrame([(1, "a b c d e f g h"), (2, "h g f e d c b a")], "doc_id bigint, text string")
+    model = ngram_lm.train(df.where("doc_id = 1").select("text"))
+    scores = {r.doc_id: r.score for r in ngram_lm.score(df, model, strength=1.0).collect()}
+    assert scores[1] > scores[2] + 3
+
+
 def test_scores_do_not_depend_on_the_number_of_filters(spark):
     _, df = corpus(spark, 40)
     rows = []
