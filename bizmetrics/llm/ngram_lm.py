@@ -11,8 +11,8 @@ after another; what each adds to a text's score is summed.
 A word's probability after another mixes the pair's count with the word's own
 probability, which counts for ``STRENGTH`` observations.  Single words have
 exact counts: the frequent ones are in a table of bounded size that workers
-get with the filter, and the rare ones are joined to the texts that use them.
-Pairs with a rare word count as unseen.
+get with the filter.  If a corpus has more words, the rare ones are dealt over
+further tables, and a pass with each notes their counts beside the texts first.
 
 Words are split at ASCII white space, with A-Z in lower case.  Each text ends
 with an end token.  A null text has only that one.
@@ -32,8 +32,8 @@ from .common import written
 
 #: Observations that a word's own probability counts for.
 STRENGTH = 2000.0
-#: Words in the table that every worker gets.
-FREQUENT = 1 << 20
+#: Words in a table that workers get; more words take further tables.
+FREQUENT = 1 << 22
 #: Bits for each pair and power of two, bits set for it, and the largest filter sent to workers.
 BITS, PROBES, FILTER_BYTES = 10, 4, 256 << 20
 #: The filter is built in segments of this many bits; a pair stays within one.
@@ -163,17 +163,64 @@ def build_filter(pairs: DataFrame, part: int = 0, parts: int = 1) -> CountFilter
 
 @dataclass
 class Model:
-    """What training leaves: totals, counts of frequent words for workers, those of rare words and pairs as tables."""
+    """What training leaves: totals, counts of frequent words for workers, those of rare words and pairs as frames.
+
+    ``tables`` and ``filters`` tell over how many parts the rare words and the pairs are dealt.
+    """
 
     tokens: int
     distinct: int
     rare: DataFrame
+    tables: int
     keys: np.ndarray
     counts: np.ndarray
     pairs: DataFrame
     filters: int
 
 
+def _table(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order, and their counts."""
+    table = words.toArrow()
+    keys, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], counts[order]
+
+
+def _counts_of(hashes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Exact counts of the words in a table, 0 for others."""
+    if not len(keys):
+        return np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    return np.where(keys[at] == hashes, counts[at], 0)
+
+
+def _with_rare_counts(texts: DataFrame, model: Model) -> DataFrame:
+    """``texts`` with ``rare``: for each token its count if it is a rare word, else 0."""
+
+    def counter(shared):
+        def count(batches):
+            for batch in batches:
+                first = 0
+                for hashes, sizes in _blocks((x.as_py() for x in batch["text"]), SCORE_BLOCK):
+                    rows = batch.slice(first, len(sizes))
+                    first += len(sizes)
+                    n = _counts_of(hashes, *shared.value)
+                    if "rare" in batch.schema.names:
+                        n = n + rows["rare"].flatten().to_numpy()
+                    rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(n))
+                    yield pa.RecordBatch.from_arrays([rows["row"], rows["key"], rows["text"], rare], ["row", "key", "text", "rare"])
+
+        return count
+
+    schema = f"row bigint, key {texts.schema['key'].dataType.simpleString()}, text string, rare array<bigint>"
+    for part in range(model.tables):
+        words = model.rare.where(F.shiftrightunsigned("key", 44) % model.tables == part)
+        shared = texts.sparkSession.sparkContext.broadcast(_table(words))
+        texts = written(texts.mapInArrow(counter(shared), schema), "texts")
+        shared.destroy()
+    return texts
+
+
 def train(texts: DataFrame, frequent: int = FREQUENT, filter_bytes: int = FILTER_BYTES) -> Model:
     """Count all words and pairs of ``texts`` (a frame of one column)."""
     ngrams = written(count_ngrams(texts), "ngrams")
@@ -188,11 +235,10 @@ def train(texts: DataFrame, frequent: int = FREQUENT, filter_bytes: int = FILTER
             least = n + 1
         held += size
     least = least or 1
-    table = words.where(F.col("n") >= least).toArrow()
-    keys, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(keys)
+    keys, counts = _table(words.where(F.col("n") >= least))
+    tables = -(-(distinct - len(keys)) // frequent)
     pairs = ngrams.where("words = 2").select("key", "n")
-    return Model(tokens, distinct, words.where(F.col("n") < least), keys[order], counts[order], pairs, filters_needed(pairs, filter_bytes))
+    return Model(tokens, distinct, words.where(F.col("n") < least), tables, keys, counts, pairs, filters_needed(pairs, filter_bytes))
 
 
 def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text", strength: float = STRENGTH) -> DataFrame:
@@ -201,18 +247,13 @@ def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text",
     ``base_score`` is the log10 probability under single words with one added to
     each count, ``score`` that of the model.  ``n_known`` tokens occur in training.
     """
-    total, parts = model.tokens + model.distinct + 1, model.filters
+    total, tables, parts = model.tokens + model.distinct + 1, model.tables, model.filters
     texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    if parts > 1:
+    if tables:
+        texts = _with_rare_counts(texts, model)
+    elif parts > 1:
         texts = written(texts, "texts")  # each filter's pass must see the same row numbers
 
-    def counts_of(hashes, keys, counts):
-        """Exact counts of the frequent words, 0 for others."""
-        if not len(keys):
-            return np.zeros(len(hashes))
-        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        return np.where(keys[at] == hashes, counts[at], 0).astype(float)
-
     def gain(hashes, sizes, n, pairs, part):
         """What the pair that ends at each token adds to its log10 probability, for pairs of one filter."""
         out, at = np.zeros(len(hashes)), _inner(sizes)
@@ -234,26 +275,22 @@ def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text",
             for batch in batches:
                 first = 0
                 for hashes, sizes in _blocks((x.as_py() for x in batch["text"]), SCORE_BLOCK):
-                    rows, ids = batch["row"].slice(first, len(sizes)), batch["key"].slice(first, len(sizes))
+                    rows = batch.slice(first, len(sizes))
                     first += len(sizes)
                     starts = np.r_[0, np.cumsum(sizes)[:-1]]
-                    n = counts_of(hashes, keys, counts)
+                    n = _counts_of(hashes, keys, counts).astype(float)
+                    if tables:
+                        n += rows["rare"].flatten().to_numpy()
                     full = gain(hashes, sizes, n, pairs, part)
                     if part:
-                        yield pa.RecordBatch.from_arrays([rows, pa.array(np.add.reduceat(full, starts))], ["row", "gain"])
+                        yield pa.RecordBatch.from_arrays([rows["row"], pa.array(np.add.reduceat(full, starts))], ["row", "gain"])
                         continue
-                    known = n > 0
-                    base = np.where(known, np.log10((n + 1) / total), 0)
+                    base = np.log10((n + 1) / total)
                     full += base
                     after = _inner(sizes)
-                    after = after[known[after - 1]]
                     full[after] += np.log10(strength / (n[after - 1] + strength))
-                    rare = [h[~k] for h, k in zip(np.split(hashes.view(np.int64), starts[1:]), np.split(known, starts[1:]))]
-                    sums = (sizes, np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(base, starts), np.add.reduceat(full, starts))
-                    yield pa.RecordBatch.from_arrays(
-                        [rows, ids, *map(pa.array, sums), pa.array(rare, pa.list_(pa.int64()))],
-                        ["row", "key", "n_tokens", "n_known", "base", "full", "rare"],
-                    )
+                    sums = (sizes, np.add.reduceat(n > 0, starts, dtype=np.int64), np.add.reduceat(base, starts), np.add.reduceat(full, starts))
+                    yield pa.RecordBatch.from_arrays([rows["row"], rows["key"], *map(pa.array, sums)], ["row", "key", "n_tokens", "n_known", "base", "full"])
 
         return rate
 
@@ -264,21 +301,11 @@ def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text",
         return out
 
     kind = df.schema[key].dataType.simpleString()
-    rated = scored(0, f"row bigint, key {kind}, n_tokens bigint, n_known bigint, base double, full double, rare array<bigint>")
+    rated = scored(0, f"row bigint, key {kind}, n_tokens bigint, n_known bigint, base double, full double")
     for part in range(1, parts):
         more = scored(part, "row bigint, gain double")
         rated = written(rated.join(more, "row").withColumn("full", F.col("full") + F.col("gain")).drop("gain"), "scores")
-    words = rated.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    n = F.coalesce("n", F.lit(0))
-    rare = words.join(model.rare, words["word"] == model.rare["key"], "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10((n + 1) / F.lit(float(total)))).alias("more"),
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("found"),
-    )
-    more = F.coalesce("more", F.lit(0.0))
-    return rated.join(rare, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        (F.col("base") + more).alias("base_score"), (F.col("full") + more).alias("score"),
-    )
+    return rated.select(F.col("key").alias(key), "n_tokens", "n_known", F.col("base").alias("base_score"), F.col("full").alias("score"))
 
 
 def held_out(key: Column) -> Column:

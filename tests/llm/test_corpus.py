@@ -211,6 +211,16 @@ def test_a_pair_seen_once_counts(spark):
     assert scores[1] > scores[2] + 3
 
 
+def test_scores_do_not_depend_on_the_size_of_the_word_table(spark):
+    _, df = corpus(spark, 10)
+    found = []
+    for size in (ngram_lm.FREQUENT, 120):
+        model = ngram_lm.train(df.select("text"), frequent=size)
+        found.append((model.tables, sorted(tuple(r)[1:] for r in ngram_lm.score(df, model, strength=5.0).collect())))
+    (none, whole), (several, dealt) = found
+    assert none == 0 and several > 1 and np.allclose(whole, dealt, rtol=1e-9)
+
+
 def test_scores_do_not_depend_on_the_number_of_filters(spark):
     _, df = corpus(spark, 40)
     rows = []
