@@ -6,10 +6,11 @@ that takes the rest.
 
 How many pieces there are of each length is all that the packing depends on,
 and that is a small table however many documents there are.  ``plan`` fills
-sequences from it by bin completion: it takes the longest piece left and
-searches the fillings around it that no other filling dominates, starting from
-the best-fit one and dropping branches whose waste cannot beat the best found.
-A filling is then used for as many sequences as the counts allow.  Spark gives
+sequences from it: it takes the longest piece left and adds always the longest
+that fits.  If that leaves too much room, it takes the pieces that leave the least.
+How much is too much depends on the lengths, so it tries several values and keeps
+the plan with the fewest sequences.
+A filling is used for as many sequences as the counts allow.  Spark gives
 each piece its place by its rank among the pieces of its length.
 """
 
@@ -27,11 +28,11 @@ from pyspark.sql import Window as W
 from .common import written
 from .tokenizing import encoder
 
-#: Branches that a search for one filling follows before it keeps the best found.
-BRANCHES = 2_000
 #: Pieces of one length are ranked in at least this many shares, so that a common length is not
 #: one task, and in more if a share would have more than ``SHARE_ROWS`` pieces.
 SHARES, SHARE_ROWS = 256, 1_000_000
+#: Shares of a sequence that may stay empty before a better filling is looked for.
+SPARE = (0, 1 / 512, 1 / 128, 1 / 32, 1)
 
 PIECES = "array<struct<piece: int, start: bigint, length: int, ids_crc32: bigint>>"
 
@@ -58,53 +59,61 @@ def pieces(text: Column, tokenizer: str, end_id: int, capacity: int) -> Column:
 def complete(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
     """The pieces that best fill ``room``, longest first.
 
-    ``lengths`` are those with pieces left, ascending.  Of two fillings with the
-    same number of pieces the one with the longer pieces dominates, so the search
-    tries longer pieces first and stops at a full sequence.
+    ``lengths`` are those with pieces left, ascending.  Bit ``s`` of ``sums[k]`` tells
+    whether pieces of the ``k`` longest lengths that fit can add up to ``s``.
     """
-    best: list[int] = []
-    waste, branches = room, BRANCHES
-    chosen: list[int] = []
-    used: dict[int, int] = {}
-
-    def search(room: int, top: int) -> bool:
-        """Extend ``chosen`` with pieces from ``lengths[:top]``; True once nothing is wasted."""
-        nonlocal best, waste, branches
-        if room < waste or not best:
-            best, waste = list(chosen), room
-        if waste == 0:
-            return True
-        for k in range(bisect.bisect_right(lengths, room, 0, top) - 1, -1, -1):
-            size = lengths[k]
-            if branches <= 0:
-                return False
-            if used.get(size, 0) >= counts[size]:
-                continue
-            branches -= 1
-            chosen.append(size)
-            used[size] = used.get(size, 0) + 1
-            done = search(room - size, k + 1)
-            chosen.pop()
-            used[size] -= 1
-            if done:
-                return True
-            # a shorter piece here leaves at least this waste unless another fits beside it
-            if room - size >= waste and lengths[0] > room - size:
-                return False
-        return False
-
-    search(room, len(lengths))
-    return best
+    sizes, sums = lengths[: bisect.bisect_right(lengths, room)][::-1], [1]
+    within = (2 << room) - 1
+    for size in sizes:
+        reached, left, copies = sums[-1], min(counts[size], room // size), 1
+        while left:
+            copies = min(copies, left)
+            reached |= reached << size * copies & within
+            left, copies = left - copies, 2 * copies
+        sums.append(reached)
+        if reached >> room:
+            break
+    total, best = sums[-1].bit_length() - 1, []
+    for k in range(len(sums) - 1, 0, -1):
+        while not sums[k - 1] >> total & 1:
+            best.append(sizes[k - 1])
+            total -= sizes[k - 1]
+    return best[::-1]
+
+
+def best_fit(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
+    """Always the longest piece that still fits."""
+    out = []
+    for size in reversed(lengths[: bisect.bisect_right(lengths, room)]):
+        copies = min(counts[size], room // size)
+        out += [size] * copies
+        room -= copies * size
+    return out
 
 
 def plan(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """Fillings and how often to use each, for ``{length: pieces}``."""
+    least, best, fewest = -(-sum(n * c for n, c in histogram.items()) // capacity), [], None
+    for spare in SPARE:
+        fillings = _plan(histogram, capacity, int(spare * capacity))
+        sequences = sum(times for _, times in fillings)
+        if fewest is None or sequences < fewest:
+            best, fewest = fillings, sequences
+        if fewest == least:
+            break
+    return best
+
+
+def _plan(histogram: dict[int, int], capacity: int, spare: int) -> list[tuple[list[int], int]]:
+    """A plan that looks for better fillings where the best-fit one leaves more than ``spare``."""
     counts = {n: c for n, c in histogram.items() if c > 0}
     lengths, out = sorted(counts), []
     while lengths:
         longest = lengths[-1]
         counts[longest] -= 1
-        filling = [longest, *complete(lengths, counts, capacity - longest)]
+        room = capacity - longest
+        added = best_fit(lengths, counts, room)
+        filling = [longest, *(added if room - sum(added) <= spare else complete(lengths, counts, room))]
         counts[longest] += 1
         need = {n: filling.count(n) for n in set(filling)}
         times = min(counts[n] // c for n, c in need.items())

@@ -180,3 +180,18 @@ def test_plan_uses_every_piece_and_wastes_little():
         assert used == lengths
         assert sum(t for _, t in fillings) <= spare * -(-sum(k * c for k, c in lengths.items()) // 1024)
     assert packing.plan({}, 1024) == []
+
+
+def test_plan_finds_two_short_pieces_that_fill_the_room():
+    assert packing.plan({450: 2, 374: 2, 200: 2}, 1024) == [([450, 374, 200], 2)]
+
+
+def test_completion_leaves_the_least_room():
+    rng = random.Random(6)
+    for _ in range(300):
+        pieces = Counter(rng.choices(range(1, 40), k=rng.randint(1, 9)))
+        room, sums = rng.randint(0, 90), {0}
+        for size in pieces.elements():
+            sums |= {s + size for s in sums}
+        found = packing.complete(sorted(pieces), pieces, room)
+        assert Counter(found) <= pieces and sum(found) == max(s for s in sums if s <= room)
