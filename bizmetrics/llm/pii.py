@@ -73,8 +73,8 @@ def plain_spans(text: str) -> list[tuple[int, str, int]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 
-#: Cyrillic and Greek letters, and the Latin letters that they look like.
-_ALIKE = dict(zip("асеорхуіјѕԁһАВСЕНІКМОРТХУЅЈαορνικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aceopxyijsdhABCEHIKMOPTXYSJaopvikABEZHIKMNOPTYX"))
+#: Cyrillic, Greek and rare Latin letters, and the Latin letters that they look like.
+_ALIKE = dict(zip("ſıİасеорхуіјѕԁһАВСЕНІКМОРТХУЅЈαορνικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "siIaceopxyijsdhABCEHIKMOPTXYSJaopvikABEZHIKMNOPTYX"))
 _DIGITS = {c: str(unicodedata.decimal(c)) for c in map(chr, range(0x0660, sys.maxunicode + 1)) if c.isdecimal()}
 #: Full-width forms follow ASCII in order.
 _WIDE = {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
@@ -106,25 +106,16 @@ _STEPS = (
 )
 #: "at" alone is a common word; it counts only if the text after it had a written "dot".
 _AT = re.compile(rf"(?<=\w){_GAP}at{_GAP}(?=[A-Za-z0-9-]+\.[A-Za-z0-9])", re.I)
-#: Cheap signs that a text holds something in disguise.
-_ODD = re.compile(f"[{_HIDDEN}Ͱ-ԯ٠-῿꘠-꯿！-～\U00010000-\U0001ffff]")
-_WRITTEN = re.compile(r"\bdot\b|[\[({<][ \t]{0,3}(?:at|@)[ \t]{0,3}[\])}>]", re.I)
-_COUNTED = re.compile(rf"(?:{_NUMBER}[ \t-]{{1,3}}){{6}}", re.I)
-
-
-def _suspect(text: str) -> bool:
-    if _WRITTEN.search(text) or not text.isascii() and _ODD.search(text):
-        return True
-    # of six digits in words, the inner four stand free
-    free = text.lower().replace("-", " ").split()
-    return sum(map(_SPELLED.__contains__, free)) >= 4 and bool(_COUNTED.search(text))
+#: Covers all letters and digits that ``_LETTERS`` replaces.
+_ODD = re.compile("[ſıİͰ-ԯ٠-῿꘠-꯿！-～\U00010000-\U0001ffff]")
 
 
 class Rewritten:
     """A text with replaced parts, each of which knows the characters it came from."""
 
     def __init__(self, text: str):
-        self.text, self.parts = text.translate(_LETTERS), [(0, 0, len(text), True)]
+        odd = not text.isascii() and _ODD.search(text)
+        self.text, self.parts = text.translate(_LETTERS) if odd else text, [(0, 0, len(text), True)]
 
     def source(self, start: int, end: int) -> tuple[int, int]:
         """The original characters behind ``text[start:end]``."""
@@ -168,8 +159,6 @@ def disguised_spans(text: str, plain: list[tuple[int, str, int]]) -> list[tuple[
 
     A find that overlaps a plain one of its kind is the same identifier and is left out.
     """
-    if not _suspect(text):
-        return []
     new = Rewritten(text)
     for pattern, by in _STEPS:
         new.replace(pattern, by)
@@ -180,6 +169,8 @@ def disguised_spans(text: str, plain: list[tuple[int, str, int]]) -> list[tuple[
         return k < len(written_dots) and bool(re.fullmatch(r"[A-Za-z0-9.-]+", new.text[m.end() : min(written_dots[k], m.end() + 255)]))
 
     new.replace(_AT, lambda m: "@", before_written_dot)
+    if new.text == text:
+        return []
     out = []
     for start, kind, end in plain_spans(new.text):
         a, b = new.source(start, end)

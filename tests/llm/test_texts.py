@@ -83,6 +83,10 @@ DISGUISED = [
     ("\u0430dmin\uff20ex\u0430mple\uff0ecom is fine", "email", "\u0430dmin\uff20ex\u0430mple\uff0ecom"),
     ("card \uff14\uff15\uff13\uff19 1488 0343 6467 x", "card", "\uff14\uff15\uff13\uff19 1488 0343 6467"),
     ("hidden a\u200bb@ex\u200bample.com here", "email", "a\u200bb@ex\u200bample.com"),
+    ("call plus 44 20 7946 0958 today", "phone", "plus 44 20 7946 0958"),
+    ("call +1 415 five five five 0199 today", "phone", "+1 415 five five five 0199"),
+    ("mail info@firma (punkt) de today", "email", "info@firma (punkt) de"),
+    ("call +1 415 f\u0131ve five five 0199 today", "phone", "+1 415 f\u0131ve five five 0199"),
 ]
 
 
