@@ -12,6 +12,9 @@ Each module is one operator on DataFrames of documents or pages:
 * ``ngram_lm``        n-gram scores from a log-frequency Bloom filter
 * ``warc``            web archives as a Spark data source
 * ``url_filters``     URL rules and host reputation
+* ``licenses``        license notices found by set similarity
+* ``alignment``       tokens of two tokenizers matched and counted
+* ``periodic_runs``   stretches that repeat the same words
 
 ``reports`` applies them to a folder of tables.
 """

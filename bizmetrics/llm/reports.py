@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..sources.tables import table_path
-from . import decontaminate, ngram_lm, packing, pii, quality_rules, simhash, token_counts, token_store, url_filters, warc
+from . import alignment, decontaminate, licenses, ngram_lm, packing, pii, quality_rules, simhash, token_counts, token_store, url_filters, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str | Column) -> DataFrame:
@@ -114,3 +114,28 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         warc.page_key(F.col("refers_to")).alias("refers_to"),
         "target_uri",
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License names and notices in each document.
+
+    ``score`` is 1 for a document that names a license, else the largest share
+    of a notice that one of its blocks holds, if that is enough for a match.
+    """
+    documents = _table(spark, folder, "documents", "doc_id", "text")
+    rules = licenses.templates(documents.select("text"))
+    found = documents.select("doc_id", licenses.find_licenses(F.col("text"), rules).alias("f"))
+    starts, named = F.col("f.places.start"), F.col("f.places.label")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "f.n_words", F.size("f.places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.concat(named, "f.blocks.label")).alias("labels"),
+        F.when(F.size("f.places") > 0, 1.0).otherwise(F.coalesce(F.array_max("f.blocks.share"), F.lit(0.0))).alias("score"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how usual its pairs of tokens are."""
+    documents = _table(spark, folder, "documents", "doc_id", "text")
+    return alignment.align_corpus(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
