@@ -17,6 +17,7 @@ to run continuously instead.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date
 from decimal import Decimal
 
 import pandas as pd
@@ -27,9 +28,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions import text
 from ..sources import SCHEMAS
 
-# Sessions may arrive up to five days after they start; the watermark
-# keeps a day of margin so no such row is ever treated as late.
-VISIT_LATENESS = "6 days"
 EXTREME_AMOUNT = 100000.0
 
 
@@ -56,45 +54,31 @@ def _run(writer, trigger: dict | None, name: str):
     return query
 
 
-# a large day is written by up to this many tasks
-DAY_SPREAD = 4
+def _store_by_day(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> list[date]:
+    """Add one micro-batch's rows to ``path``, in a folder for each day; returns the days.
 
-
-def _clustered(df: DataFrame, partition: str, spread: list[str] | None) -> DataFrame:
-    """Gather each output partition's rows into few tasks before a partitioned write.
-
-    Without this every task writes a file for every day it holds.  With
-    ``spread`` the rows are hashed on the partition value and a salt taken
-    from the ``spread`` columns, so a large day is split over
-    ``DAY_SPREAD`` tasks; without it each day goes to one task, which suits
-    tables of a few rows per day.  Hashing needs no sampling pass, so the
-    micro-batch behind ``df`` is computed only once.
+    The batch is written once as it comes and dealt over the days from there,
+    so that it is computed only once and a large day is split over as many
+    tasks as its size needs.  A repeated batch replaces its own folders.
     """
-    if spread:
-        salt = F.pmod(F.xxhash64(*spread), F.lit(DAY_SPREAD))
-        return df.repartition(F.col(partition), salt)
-    return df.repartition(partition)
-
+    staged = f"{path}_staged/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(staged)
+    rows = spark.read.schema(rows.schema).parquet(staged).withColumn("batch", F.lit(batch_id))
+    (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch").parquet(path))
+    return [r.day for r in rows.select("day").distinct().collect()]
 
-def _overwrite_partitions(df: DataFrame, path: str, partition: str, spread: list[str] | None = None) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (_clustered(df, partition, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
 
+def _read_days(spark: SparkSession, path: str, days: list[date], schema: str) -> DataFrame:
+    """Rows of the given days from all batches; the folders of other days are not listed or read."""
+    reader = spark.read.option("basePath", path).schema(f"{schema}, day date, batch bigint")
+    return reader.parquet(*(f"{path}/day={day}" for day in days))
 
-def _write_batch(df: DataFrame, path: str, partition: str, spread: list[str]) -> None:
-    """Write one micro-batch's rows to their own folder, replacing an earlier attempt."""
-    _clustered(df, partition, spread).write.mode("overwrite").partitionBy(partition).parquet(path)
 
-
-def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+def _replace_days(df: DataFrame, path: str) -> None:
+    """Write ``df``, a few rows for each day, in place of the same days in ``path``."""
+    (df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 # ---------------------------------------------------------------- purchase alerts
@@ -129,54 +113,43 @@ def run_purchase_alerts(spark: SparkSession, source: str, items_path: str, out:
 # ---------------------------------------------------------------- sessions
 
 
-def session_state(visits: DataFrame) -> DataFrame:
-    """Running merge of session copies, kept as streaming state until the watermark passes."""
-    v = visits.withColumns({c: text.label(c) for c in ("region", "device", "channel")})
-    v = v.withColumn("_event", _event_time("session_start"))
-    return v.withWatermark("_event", VISIT_LATENESS).groupBy("user_id", "session_start", "_event").agg(
-        F.max("session_end").alias("session_end"),
-        F.max("region").alias("region"),
-        F.max("device").alias("device"),
-        F.max("channel").alias("channel"),
-        F.min("received_at").alias("first_received_at"),
-        F.count(F.lit(1)).alias("copies"),
-    ).drop("_event")
+#: How copies of a session are merged.  Merging merged rows again gives the same.
+_SESSION = {"session_end": F.max, "region": F.max, "device": F.max, "channel": F.max, "first_received_at": F.min, "copies": F.sum}
 
 
-def _event_time(col: str):
-    """Zoned event time for watermarks; it only bounds state, so the zone shift is harmless."""
-    return F.col(col).cast("timestamp")
+def merge_sessions(rows: DataFrame) -> DataFrame:
+    """One row for each user and start; ``rows`` are copies or already merged."""
+    merged = [merge(name).alias(name) for name, merge in _SESSION.items()]
+    return rows.groupBy("user_id", "session_start").agg(*merged)
 
 
 def run_visits_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                       trigger: dict | None = None, files_per_batch: int | None = None):
     """Add each batch's merged sessions to ``table``, which ``read_sessions`` reads.
 
-    A batch holds the newest state of every session it touches and goes to a
-    folder of its own.  Nothing that is already there is rewritten, so a write
-    that dies halfway loses nothing, and the restarted batch replaces its own
-    folder.
+    Batches are merged only when they are read, so the job keeps no state and
+    takes sessions of any age in any order.  Each batch goes to a folder of its
+    own.  Nothing that is already there is rewritten, so a write that dies
+    halfway loses nothing, and the restarted batch replaces its own folder.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        merge_sessions(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = session_state(read_feed(spark, source, "site_visits", files_per_batch)).writeStream.outputMode(
-        "update").option("checkpointLocation", checkpoint).foreachBatch(append)
+    visits = read_feed(spark, source, "site_visits", files_per_batch)
+    visits = visits.withColumns({c: text.label(c) for c in ("region", "device", "channel")})
+    visits = visits.withColumns({"first_received_at": F.col("received_at"), "copies": F.lit(1).cast("long")})
+    writer = visits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return _run(writer, trigger, "visits_ingest")
 
 
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """The newest state of each session that ``run_visits_ingest`` wrote."""
-    kept = ["session_end", "region", "device", "channel", "first_received_at", "copies"]
+    """All sessions that ``run_visits_ingest`` has taken in, each merged from the batches that held it."""
     schema = (
         "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, region string, device string, "
-        "channel string, first_received_at timestamp_ntz, copies bigint, batch bigint"
-    )
-    newest = F.max_by(F.struct(*kept), "batch").alias("s")
-    return spark.read.schema(schema).parquet(table).groupBy("user_id", "session_start").agg(newest).select(
-        "user_id", "session_start", "s.*"
+        "channel string, first_received_at timestamp_ntz, copies bigint"
     )
+    return merge_sessions(spark.read.schema(schema).parquet(table))
 
 
 # ---------------------------------------------------------------- daily active users
@@ -184,36 +157,26 @@ def read_sessions(spark: SparkSession, table: str) -> DataFrame:
 
 def run_daily_active_users(spark: SparkSession, source: str, table: str, checkpoint: str,
                            trigger: dict | None = None, files_per_batch: int | None = None):
-    """Keep ``table`` (day, dau, sessions) current as sessions and late rows arrive.
+    """Keep ``table`` (day, dau, sessions) current as sessions arrive, however late.
 
-    New distinct sessions (deduplicated in streaming state) are written per
-    batch under ``table``'s ``_sessions`` folder; then each day touched by
-    the batch is recounted from the distinct sessions of that day.
+    Each batch's distinct sessions are kept by day beside ``table``.  Then the
+    days that the batch touches are counted anew from all their sessions; other
+    days are not read.
     """
-    distinct_path = f"{table}_sessions"
-    visits = read_feed(spark, source, "site_visits", files_per_batch).select(
-        "user_id", "session_start", _event_time("session_start").alias("_event")
-    )
-    fresh = visits.withWatermark("_event", VISIT_LATENESS).dropDuplicates(
-        ["user_id", "session_start", "_event"]
-    ).select("user_id", "session_start", F.to_date("session_start").alias("day"))
+    stored = f"{table}_sessions"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        written = f"{distinct_path}/batch={batch_id}"
-        _write_batch(batch, written, "day", ["user_id"])
-        # touched days come from the written folder, so the stateful batch runs once
-        days = _read_or_none(spark_, written, "day date")
-        if days is None:
+        sessions = batch.distinct().withColumn("day", F.to_date("session_start")).where("day is not null")
+        days = _store_by_day(spark, sessions, stored, batch_id)
+        if not days:
             return
-        days = days.distinct()
-        seen = spark_.read.parquet(distinct_path).join(days, "day", "left_semi")
-        daily = seen.groupBy("day").agg(
-            F.count_distinct("user_id").alias("dau"), F.count(F.lit(1)).alias("sessions")
-        )
-        _overwrite_partitions(daily, table, "day")
-
-    writer = fresh.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(update)
+        seen = _read_days(spark, stored, days, "user_id bigint, session_start timestamp_ntz")
+        users = seen.groupBy("day", "user_id").agg(F.count_distinct("session_start").alias("sessions"))
+        daily = users.groupBy("day").agg(F.count("*").alias("dau"), F.sum("sessions").alias("sessions"))
+        _replace_days(daily, table)
+
+    visits = read_feed(spark, source, "site_visits", files_per_batch).select("user_id", "session_start")
+    writer = visits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     return _run(writer, trigger, "daily_active_users")
 
 
@@ -292,10 +255,10 @@ def run_live_hourly_revenue(spark: SparkSession, source: str, table: str, checkp
 
     Each order's current version lives in streaming state.  A new version
     emits a negative delta for the hour it leaves and a positive one for
-    the hour it enters; deltas are stored per batch id and the touched
-    days are re-summed from them.
+    the hour it enters.  Each batch's deltas are stored by hour, and the days
+    that it touches are summed anew from them; other days are not read.
     """
-    deltas_path = f"{table}_deltas"
+    stored = f"{table}_deltas"
     orders = read_feed(spark, source, "web_orders", files_per_batch).select(
         "order_id", "updated_at", "revenue", F.lower(F.trim("status")).alias("status"), "ordered_at"
     )
@@ -304,21 +267,12 @@ def run_live_hourly_revenue(spark: SparkSession, source: str, table: str, checkp
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        written = f"{deltas_path}/batch={batch_id}"
-        _write_batch(batch.withColumn("day", F.to_date("hour")), written, "day", ["order_id"])
-        # touched days come from the written folder, so the stateful batch runs once
-        days = _read_or_none(spark_, written, "day date")
-        if days is None:
-            return
-        days = days.distinct()
-        all_deltas = _read_or_none(spark_, deltas_path, None)
-        if all_deltas is None:
-            return
-        hourly = all_deltas.join(days, "day", "left_semi").groupBy("day", "hour").agg(
-            F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
-        )
-        _overwrite_partitions(hourly, table, "day")
+        sums = [F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,10)").alias("revenue")]
+        hours = batch.groupBy("hour").agg(*sums).withColumn("day", F.to_date("hour"))
+        days = _store_by_day(spark, hours, stored, batch_id)
+        if days:
+            changes = _read_days(spark, stored, days, "hour timestamp_ntz, orders bigint, revenue decimal(38,10)")
+            _replace_days(changes.groupBy("day", "hour").agg(*sums), table)
 
     writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(update)
     return _run(writer, trigger, "live_hourly_revenue")

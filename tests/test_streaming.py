@@ -22,9 +22,9 @@ from bizmetrics.streaming import jobs, reports
 PARTS = 4
 
 
-def split_feed(src_root: str, table: str, order: str, dst: str) -> list[str]:
+def split_feed(src_root: str, table: str, order: str, dst: str, direction: str = "ascending") -> list[str]:
     data = pq.read_table(os.path.join(src_root, f"{table}.parquet"))
-    data = data.take(pc.sort_indices(data, sort_keys=[(order, "ascending")]))
+    data = data.take(pc.sort_indices(data, sort_keys=[(order, direction)]))
     step = -(-data.num_rows // PARTS)
     paths = []
     for i in range(PARTS):
@@ -66,10 +66,12 @@ def run_twice(run, paths):
     run()
 
 
-def test_visits_ingest_restart_and_replay(spark, feed_root, scratch_dir):
+@pytest.mark.parametrize("direction", ["ascending", "descending"])
+def test_visits_ingest_restart_and_replay(spark, feed_root, scratch_dir, direction):
+    """A backlog that is read newest first gives the same sessions, too."""
     src = os.path.join(scratch_dir, "in")
     os.makedirs(src)
-    paths = split_feed(feed_root, "site_visits", "received_at", src)
+    paths = split_feed(feed_root, "site_visits", "received_at", src, direction)
     table, ck = os.path.join(scratch_dir, "sessions"), os.path.join(scratch_dir, "ck")
 
     def run():
@@ -109,10 +111,11 @@ def test_folder_tables_give_the_same_result(spark, feed_root, scratch_dir, name)
     assert one.select(keys).exceptAll(many.select(keys)).isEmpty()
 
 
-def test_daily_active_users_restart(spark, feed_root, scratch_dir):
+@pytest.mark.parametrize("direction", ["ascending", "descending"])
+def test_daily_active_users_restart(spark, feed_root, scratch_dir, direction):
     src = os.path.join(scratch_dir, "in")
     os.makedirs(src)
-    paths = split_feed(feed_root, "site_visits", "received_at", src)
+    paths = split_feed(feed_root, "site_visits", "received_at", src, direction)
     table, ck = os.path.join(scratch_dir, "daily"), os.path.join(scratch_dir, "ck")
     run_twice(lambda: jobs.run_daily_active_users(spark, src, table, ck, files_per_batch=1), paths)
     visits = spark.read.parquet(os.path.join(feed_root, "site_visits.parquet"))
