@@ -71,38 +71,53 @@ def tile(item: np.ndarray, doc: np.ndarray, min_match: int = MIN_MATCH) -> list[
     the document.
     """
     free_item, free_doc = np.ones(len(item), bool), np.ones(len(doc), bool)
-    tiles = []
+    tiles: list[tuple[int, int, int]] = []
 
-    def matches(length: int) -> list[tuple[int, int]]:
-        def open_runs(ids, free):
+    def places(length: int) -> tuple[np.ndarray, ...]:
+        """Where free runs of this length start that have an equal hash on the other side, and the hashes."""
+        found = []
+        for ids, free in ((item, free_item), (doc, free_doc)):
             total = np.r_[0, np.cumsum(free)]
-            return np.flatnonzero(total[length:] - total[:-length] == length) if len(ids) >= length else np.empty(0, int)
-
-        places = defaultdict(list)
-        here, there = open_runs(item, free_item), open_runs(doc, free_doc)
-        if not len(here) or not len(there):
-            return []
-        left, right = run_hashes(item, length)[here], run_hashes(doc, length)[there]
+            at = np.flatnonzero(total[length:] - total[:-length] == length)
+            found += [at, run_hashes(ids, length)[at]]
+        here, left, there, right = found
+        here, left = (x[np.isin(left, right)] for x in (here, left))
         there, right = (x[np.isin(right, left)] for x in (there, right))
-        for j, h in zip(there.tolist(), right.tolist()):
-            places[h].append(j)
-        return [(i, j) for i, h in zip(here.tolist(), left.tolist()) for j in places.get(h, ()) if (item[i : i + length] == doc[j : j + length]).all()]
+        return here, left, there, right
+
+    def mark(length: int) -> None:
+        """Mark equal runs of this length, each at the first place in the document that is still free."""
+        here, left, there, right = places(length)
+        waiting: dict[int, list[int]] = defaultdict(list)
+        for j, h in zip(there[::-1].tolist(), right[::-1].tolist()):
+            waiting[h].append(j)
+        for i, h in zip(here.tolist(), left.tolist()):
+            # a marked run of the same length that overlaps this one covers its first or last word
+            if not (free_item[i] and free_item[i + length - 1]):
+                continue
+            others = []
+            while waiting[h]:
+                j = waiting[h].pop()
+                if not (free_doc[j] and free_doc[j + length - 1]):
+                    continue  # marked runs are never freed, so this place is done with
+                if (item[i : i + length] == doc[j : j + length]).all():
+                    free_item[i : i + length] = free_doc[j : j + length] = False
+                    tiles.append((i, j, length))
+                    break
+                others.append(j)  # other words with the same hash
+            waiting[h] += others[::-1]
 
     high = min(len(item), len(doc))
     while high >= min_match:
         # the longest length that still has a match; if runs of n words match, so do shorter ones
-        low, found = min_match - 1, []
+        low = min_match - 1
         while low < high:
             middle = (low + high + 1) // 2
-            at = matches(middle)
-            low, high, found = (middle, high, at) if at else (low, middle - 1, found)
+            low, high = (middle, high) if len(places(middle)[0]) else (low, middle - 1)
         if low < min_match:
             break
-        for i, j in found:
-            if free_item[i : i + low].all() and free_doc[j : j + low].all():
-                free_item[i : i + low] = free_doc[j : j + low] = False
-                tiles.append((i, j, low))
-        high = low
+        mark(low)
+        high = low - 1
     return tiles
 
 

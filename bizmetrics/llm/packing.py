@@ -5,19 +5,24 @@ whole.  Only longer documents are cut, into full sequences after a first piece
 that takes the rest.
 
 How many pieces there are of each length is all that the packing depends on,
-and that is a small table however many documents there are.  ``plan`` fills
-sequences from it: it takes the longest piece left and adds always the longest
-that fits.  If that leaves too much room, it takes the pieces that leave the least.
-How much is too much depends on the lengths, so it tries several values and keeps
-the plan with the fewest sequences.
-A filling is used for as many sequences as the counts allow.  Spark gives
-each piece its place by its rank among the pieces of its length.
+and that is a small table however many documents there are.  ``plan`` turns it
+into fillings, and Spark gives each piece its place by its rank among the
+pieces of its length.
+
+Plans come from bin completion.  The longest piece left must go somewhere, so
+the ways to fill the room beside it are enumerated, those that waste least
+first.  Fillings that another one dominates are left out: it can take their
+pieces' places with pieces at least as long.  Best-fit plans come first and are
+kept until the search finds one with fewer sequences.  Such a plan may waste only
+so much in all, which ends most branches early.
 """
 
 from __future__ import annotations
 
 import bisect
 import zlib
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,8 +36,12 @@ from .tokenizing import encoder
 #: Pieces of one length are ranked in at least this many shares, so that a common length is not
 #: one task, and in more if a share would have more than ``SHARE_ROWS`` pieces.
 SHARES, SHARE_ROWS = 256, 1_000_000
-#: Shares of a sequence that may stay empty before a better filling is looked for.
+#: Shares of a sequence that a best-fit plan may leave empty before it looks for a better filling.
 SPARE = (0, 1 / 512, 1 / 128, 1 / 32, 1)
+#: Fillings that the search for a plan with fewer sequences tries before it keeps the best one so far.
+TRIES = 5_000
+#: A filling is used as often as it can be, but for the last few times, which are decided one by one.
+ONE_BY_ONE = 8
 
 PIECES = "array<struct<piece: int, start: bigint, length: int, ids_crc32: bigint>>"
 
@@ -56,14 +65,30 @@ def pieces(text: Column, tokenizer: str, end_id: int, capacity: int) -> Column:
     return cut(text)
 
 
-def complete(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
-    """The pieces that best fill ``room``, longest first.
+def _dominates(filling: tuple[int, ...], other: tuple[int, ...]) -> bool:
+    """Whether the pieces of ``other`` fit into those of ``filling``, several into one if need be."""
+    if not other:
+        return True
+    longest, rest = other[0], other[1:]
+    tried = set()
+    for k, room in enumerate(filling):
+        if room >= longest and room not in tried:
+            tried.add(room)
+            if _dominates((*filling[:k], room - longest, *filling[k + 1 :]), rest):
+                return True
+    return False
+
 
-    ``lengths`` are those with pieces left, ascending.  Bit ``s`` of ``sums[k]`` tells
-    whether pieces of the ``k`` longest lengths that fit can add up to ``s``.
+def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[int, ...]]:
+    """Undominated ways to fill ``room`` with the pieces left, longest first in each.
+
+    They leave at most ``waste`` and come in the order of what they leave.  Of
+    equally full ones, those without short pieces come first, as short ones are
+    easier to place later.
     """
-    sizes, sums = lengths[: bisect.bisect_right(lengths, room)][::-1], [1]
-    within = (2 << room) - 1
+    sizes = sorted((n for n, c in counts.items() if c and n <= room), reverse=True)
+    # bit ``s`` of ``sums[k]`` tells whether pieces of the ``k`` longest sizes can add up to ``s``
+    sums, within = [1], (2 << room) - 1
     for size in sizes:
         reached, left, copies = sums[-1], min(counts[size], room // size), 1
         while left:
@@ -71,51 +96,50 @@ def complete(lengths: list[int], counts: dict[int, int], room: int) -> list[int]
             reached |= reached << size * copies & within
             left, copies = left - copies, 2 * copies
         sums.append(reached)
-        if reached >> room:
-            break
-    total, best = sums[-1].bit_length() - 1, []
-    for k in range(len(sums) - 1, 0, -1):
-        while not sums[k - 1] >> total & 1:
-            best.append(sizes[k - 1])
-            total -= sizes[k - 1]
-    return best[::-1]
 
+    def exactly(total: int, most: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+            return
+        for k in range(most):  # the shortest piece's size
+            if sums[k + 1] >> total & 1:
+                for copies in range(1, min(counts[sizes[k]], total // sizes[k]) + 1):
+                    rest = total - copies * sizes[k]
+                    if sums[k] >> rest & 1:
+                        for more in exactly(rest, k):
+                            yield (*more, *(sizes[k],) * copies)
+
+    earlier: list[tuple[int, ...]] = []
+    for total in range(room, max(room - waste, 0) - 1, -1):
+        if sums[-1] >> total & 1:
+            for filling in exactly(total, len(sizes)):
+                if not any(_dominates(better, filling) for better in earlier):
+                    yield filling
+                    earlier = [*earlier[-30:], filling]
 
-def best_fit(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
+
+def best_fit(lengths: list[int], counts: dict[int, int], room: int) -> tuple[int, ...]:
     """Always the longest piece that still fits."""
     out = []
     for size in reversed(lengths[: bisect.bisect_right(lengths, room)]):
         copies = min(counts[size], room // size)
         out += [size] * copies
         room -= copies * size
-    return out
-
+    return tuple(out)
 
-def plan(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """Fillings and how often to use each, for ``{length: pieces}``."""
-    least, best, fewest = -(-sum(n * c for n, c in histogram.items()) // capacity), [], None
-    for spare in SPARE:
-        fillings = _plan(histogram, capacity, int(spare * capacity))
-        sequences = sum(times for _, times in fillings)
-        if fewest is None or sequences < fewest:
-            best, fewest = fillings, sequences
-        if fewest == least:
-            break
-    return best
 
-
-def _plan(histogram: dict[int, int], capacity: int, spare: int) -> list[tuple[list[int], int]]:
-    """A plan that looks for better fillings where the best-fit one leaves more than ``spare``."""
-    counts = {n: c for n, c in histogram.items() if c > 0}
+def _best_fit_plan(histogram: dict[int, int], capacity: int, spare: int) -> list[tuple[tuple[int, ...], int]]:
+    """A plan that looks for the fullest filling where the best-fit one leaves more than ``spare``."""
+    counts = dict(histogram)
     lengths, out = sorted(counts), []
     while lengths:
         longest = lengths[-1]
         counts[longest] -= 1
         room = capacity - longest
         added = best_fit(lengths, counts, room)
-        filling = [longest, *(added if room - sum(added) <= spare else complete(lengths, counts, room))]
+        filling = (longest, *(added if room - sum(added) <= spare else next(fillings(counts, room, room))))
         counts[longest] += 1
-        need = {n: filling.count(n) for n in set(filling)}
+        need = Counter(filling)
         times = min(counts[n] // c for n, c in need.items())
         for n, c in need.items():
             counts[n] -= times * c
@@ -125,12 +149,94 @@ def _plan(histogram: dict[int, int], capacity: int, spare: int) -> list[tuple[li
     return out
 
 
-def _slots(fillings: list[tuple[list[int], int]]) -> dict[int, np.ndarray]:
+def least_sequences(histogram: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan can go below.
+
+    Pieces of more than half a sequence need one each.  Those of at least ``k``
+    tokens can only share it if it has that much room.
+    """
+    count, total = np.zeros(capacity + 2, np.int64), np.zeros(capacity + 2, np.int64)
+    for n, c in histogram.items():
+        count[n], total[n] = c, n * c
+    count, total = (np.cumsum(x[::-1])[::-1] for x in (count, total))  # of at least so many tokens
+    half, least = capacity // 2 + 1, 0
+    for k in range(1, half + 1):
+        alone = count[capacity - k + 1] if capacity - k + 1 >= half else count[half]
+        shared = count[half] - alone
+        room = shared * capacity - (total[half] - total[max(capacity - k + 1, half)])
+        small = total[k] - total[half]
+        least = max(least, int(alone + shared + max(0, -(-(small - room) // capacity))))
+    return least
+
+
+def _search(histogram: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]] | None:
+    """A plan with at most ``most`` sequences, or None if none was found within ``TRIES``."""
+    counts = dict(histogram)
+    waste = most * capacity - sum(n * c for n, c in counts.items())
+    path: list[tuple[tuple[int, ...], int]] = []
+    seen: dict[frozenset, int] = {}
+
+    def choices() -> Iterator[tuple[int, ...]]:
+        longest = max(counts)
+        left = {**counts, longest: counts[longest] - 1}
+        for added in fillings(left, capacity - longest, waste):
+            yield (longest, *added)
+
+    def use(filling: tuple[int, ...], times: int) -> None:
+        for n, c in Counter(filling).items():
+            counts[n] = counts.get(n, 0) - times * c
+            if not counts[n]:
+                del counts[n]
+
+    open_choices = [choices()]
+    for _ in range(TRIES):
+        filling = next(open_choices[-1], None)
+        while filling is None:
+            open_choices.pop()
+            if not path:
+                return None
+            last, times = path.pop()
+            use(last, -times)
+            waste += times * (capacity - sum(last))
+            filling = next(open_choices[-1], None)
+        lost = capacity - sum(filling)
+        times = min(counts[n] // c for n, c in Counter(filling).items())
+        times = max(1, min(times, waste // lost if lost else times) - ONE_BY_ONE)
+        use(filling, times)
+        waste -= times * lost
+        path.append((filling, times))
+        if not counts:
+            return path
+        state = frozenset(counts.items())
+        # the same pieces were left before, with as much to waste
+        known = seen.get(state, -1) >= waste
+        seen[state] = max(waste, seen.get(state, -1))
+        open_choices.append(iter(()) if known else choices())
+    return None
+
+
+def plan(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Fillings and how often to use each, for ``{length: pieces}``."""
+    histogram = {n: c for n, c in histogram.items() if c > 0}
+    least, best, fewest = least_sequences(histogram, capacity), [], None
+    for spare in SPARE:
+        found = _best_fit_plan(histogram, capacity, int(spare * capacity))
+        sequences = sum(times for _, times in found)
+        if fewest is None or sequences < fewest:
+            best, fewest = found, sequences
+        if fewest <= least:
+            return best
+    while fewest > least and (found := _search(histogram, capacity, fewest - 1)):
+        best, fewest = found, sum(times for _, times in found)
+    return best
+
+
+def _slots(planned: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
     """For each length: first rank, first sequence, offset of the slots, in the order of rank."""
     slots: dict[int, list] = {}
     taken: dict[int, int] = {}
     first = 0
-    for filling, times in fillings:
+    for filling, times in planned:
         offset = 0
         for n in filling:
             slots.setdefault(n, []).append((taken.get(n, 0), first, offset))

@@ -127,7 +127,7 @@ def test_packing(spark):
         assert sum(n for _, n in parts) <= 256
     long = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in placed if r.doc_id == 302)
     ids = ids_of(BYTES, next(t for k, t, _, _ in rows if k == 302))
-    assert long[0][2] == len(ids) % 256 or 256
+    assert long[0][2] == (len(ids) % 256 or 256)
     assert all(n == 256 for _, _, n, _ in long[1:])
     assert all(zlib.crc32(ids[a : a + n].tobytes()) == c for _, a, n, c in long)
     assert packing.pack(df.limit(0), BYTES).count() == 0
@@ -224,7 +224,7 @@ def test_scores_do_not_depend_on_the_size_of_the_word_table(spark):
 def test_scores_do_not_depend_on_the_number_of_filters(spark):
     _, df = corpus(spark, 40)
     rows = []
-    for size in (ngram_lm.FILTER_BYTES, 1500):
+    for size in (ngram_lm.FILTER_BYTES, 4000):
         model = ngram_lm.train(df.select("text"), filter_bytes=size)
         rows.append((model.filters, sorted((r.n_tokens, r.base_score, r.score) for r in ngram_lm.score(df, model, strength=5.0).collect())))
     (one, whole), (several, dealt) = rows

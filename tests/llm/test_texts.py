@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -138,6 +139,15 @@ def test_tiles_match_brute_force():
         assert decontaminate.tile(a, b, 3) == slow_tiles(a.tolist(), b.tolist(), 3)
 
 
+def test_repetitive_texts_are_tiled_soon():
+    start = time.monotonic()
+    item, doc = np.ones(400, np.uint64), np.ones(20_000, np.uint64)
+    assert decontaminate.tile(item, doc) == [(0, 0, 400)]
+    doc[::37] = 2  # runs of 36 words, and four words left that are too few
+    assert [n for _, _, n in decontaminate.tile(item, doc)] == [36] * 11
+    assert time.monotonic() - start < 5
+
+
 def test_reordered_benchmark_passage_is_found(spark):
     first, second = "Alpha beta gamma delta epsilon zeta eta.", "Iota kappa lambda mu nu xi omicron!"
     items = spark.createDataFrame([(7, f"{first} {second}"), (8, None), (9, "too short")], "item_id bigint, text string")
@@ -187,15 +197,46 @@ def test_plan_uses_every_piece_and_wastes_little():
 
 
 def test_plan_finds_two_short_pieces_that_fill_the_room():
-    assert packing.plan({450: 2, 374: 2, 200: 2}, 1024) == [([450, 374, 200], 2)]
+    assert packing.plan({450: 2, 374: 2, 200: 2}, 1024) == [((450, 374, 200), 2)]
+
+
+def fewest_sequences(pieces, room):
+    """The true minimum, by trying every place for every piece."""
+    best = [len(pieces)]
+
+    def place(rest, filled):
+        if len(filled) >= best[0]:
+            return
+        if not rest:
+            best[0] = len(filled)
+            return
+        for k in {f: k for k, f in enumerate(filled) if f + rest[0] <= room}.values():
+            place(rest[1:], [*filled[:k], filled[k] + rest[0], *filled[k + 1 :]])
+        place(rest[1:], [*filled, rest[0]])
 
+    place(sorted(pieces, reverse=True), [])
+    return best[0]
 
-def test_completion_leaves_the_least_room():
+
+def test_small_plans_have_the_fewest_sequences():
+    rng = random.Random(7)
+    cases = [[22, 25, 29, 30, 42, 44, 45, 51], *(rng.choices(range(5, 60), k=rng.randint(1, 11)) for _ in range(400))]
+    found = [sum(times for _, times in packing.plan(Counter(pieces), 100)) for pieces in cases]
+    assert found[0] == 3
+    assert found == [fewest_sequences(pieces, 100) for pieces in cases]
+
+
+def test_fillings_come_fullest_first_and_undominated():
     rng = random.Random(6)
-    for _ in range(300):
-        pieces = Counter(rng.choices(range(1, 40), k=rng.randint(1, 9)))
-        room, sums = rng.randint(0, 90), {0}
+    for _ in range(200):
+        pieces = Counter(rng.choices(range(1, 40), k=rng.randint(1, 7)))
+        room, kinds = rng.randint(0, 90), {()}
         for size in pieces.elements():
-            sums |= {s + size for s in sums}
-        found = packing.complete(sorted(pieces), pieces, room)
-        assert Counter(found) <= pieces and sum(found) == max(s for s in sums if s <= room)
+            kinds |= {tuple(sorted((*k, size), reverse=True)) for k in kinds}
+        fitting = {k for k in kinds if sum(k) <= room}
+        found = list(packing.fillings(pieces, room, room))
+        assert set(found) <= fitting and len(set(found)) == len(found)
+        assert [sum(f) for f in found] == sorted((sum(f) for f in found), reverse=True)
+        assert sum(found[0]) == max(map(sum, fitting))
+        # every other filling could be exchanged for one of these
+        assert all(any(packing._dominates(f, k) for f in found) for k in fitting)
