@@ -10,9 +10,10 @@ Exact quantiles interpolate linearly between neighbouring values (the
   positions into ranks, and only rows at the wanted ranks are picked.  No
   task ever holds a whole group, so a key with a third of all rows is
   split like any other.
-* ``summarise`` for several quantiles beside other aggregates: equal values
-  are counted first, then only the narrow value bins that hold a wanted rank
-  are ordered.  Nothing is sampled or written, and no task holds a group.
+* ``summarise`` for several quantiles beside other aggregates: a sketch gives
+  narrow bounds around each wanted rank, and only the values between them are
+  gathered.  That is two map-side combined aggregations, however skewed the
+  groups are, and no task holds a group.
 """
 
 from __future__ import annotations
@@ -98,15 +99,37 @@ def ranked_exact(
     return wide.select(*[F.col(f"_g.{k}").alias(k) for k in by], *list(probs))
 
 
-#: Value bins for each doubling of a value: 1024 make a bin 0.07 % wide.
-BINS_PER_DOUBLING = 1024
+#: Accuracy of the sketch that ``summarise`` starts with.  About four of so many values are gathered.
+ACCURACY = 10_000
 
 
-def _bin(v: Column) -> Column:
-    """A whole number that never falls as ``v`` rises; a group has few distinct ones."""
-    size = F.floor(F.least(F.log2(F.abs(v)), F.lit(1024.0)) * BINS_PER_DOUBLING) + 1100 * BINS_PER_DOUBLING
-    number = F.when(v > 0, size).when(v < 0, -size).otherwise(F.lit(0))
-    return F.when(F.isnan(v), F.lit(1 << 40)).otherwise(number).cast("long")
+def _around(v: str, low: str, high: str) -> str:
+    """SQL of an aggregate with what is needed to find the values of ranks near the bounds.
+
+    Values equal to a bound are only counted, as there may be many.
+    """
+    return f"""struct(
+        count({v}) AS n, max({low}) AS low, max({high}) AS high,
+        count_if({v} < {low}) AS below, max(CASE WHEN {v} < {low} THEN {v} END) AS previous,
+        count_if({v} = {low}) AS at_low,
+        sort_array(collect_list(CASE WHEN {v} > {low} AND {v} < {high} THEN {v} END)) AS inside,
+        count_if({v} = {high} AND {high} > {low}) AS at_high, min(CASE WHEN {v} > {high} THEN {v} END) AS next)"""
+
+
+def _interpolated(near: str, p: float) -> str:
+    """SQL of the exact quantile from what ``_around`` gathered."""
+    position = f"(({near}.n - 1) * {float(p)}D)"
+
+    def value(rank: str) -> str:
+        after_low = f"{near}.below + {near}.at_low"
+        return f"""CASE WHEN {rank} < {near}.below THEN {near}.previous
+            WHEN {rank} < {after_low} THEN {near}.low
+            WHEN {rank} < {after_low} + size({near}.inside) THEN get({near}.inside, int({rank} - ({after_low})))
+            WHEN {rank} < {after_low} + size({near}.inside) + {near}.at_high THEN {near}.high
+            ELSE {near}.next END"""
+
+    low, high, part = value(f"floor({position})"), value(f"ceil({position})"), f"({position} - floor({position}))"
+    return f"CASE WHEN {near}.n > 0 THEN CASE WHEN {part} = 0 THEN {low} ELSE {low} + ({high} - {low}) * {part} END END"
 
 
 def summarise(df: DataFrame, by: Sequence[str], **columns: Column | tuple[str | Column, float]) -> DataFrame:
@@ -118,45 +141,28 @@ def summarise(df: DataFrame, by: Sequence[str], **columns: Column | tuple[str |
     """
     by = list(by)
     wanted = {name: c for name, c in columns.items() if isinstance(c, tuple)}
-    sources = {str(value): value for value, _ in wanted.values()}
-    number = {source: i for i, source in enumerate(sources)}
-    group = F.struct(*[F.col(k) for k in by], F.lit(0).alias("_all"))
-    values = F.array(*[
-        F.struct(F.lit(i).alias("m"), (F.col(c) if isinstance(c, str) else c).cast("double").alias("v"))
-        for i, c in enumerate(sources.values())
-    ])
-    long = df.select(group.alias("_g"), F.explode(values).alias("x")).where(F.col("x.v").isNotNull())
-    counts = long.select("_g", "x.m", "x.v", _bin(F.col("x.v")).alias("b")).groupBy("_g", "m", "b", "v").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    value = lambda source: (F.col(source) if isinstance(source, str) else source).cast("double")
+    group = F.struct(*[F.col(k) for k in by], F.lit(0).alias("_all")).alias("_g")
 
-    # ranks before each bin; a group has at most a few thousand bins
-    bins = counts.groupBy("_g", "m", "b").agg(F.sum("n").alias("n"))
-    whole = Window.partitionBy("_g", "m")
-    earlier = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    bins = bins.withColumns({"before": earlier(whole.orderBy("b")), "total": F.sum("n").over(whole)})
-    position = lambda p: (F.col("total") - 1) * F.lit(float(p))
-    holds = lambda rank: (rank >= F.col("before")) & (rank < F.col("before") + F.col("n"))
-    needed = F.lit(False)
-    for value, p in wanted.values():
-        here = holds(F.floor(position(p))) | holds(F.ceil(position(p)))
-        needed = needed | ((F.col("m") == number[str(value)]) & here)
-    bins = bins.where(needed).select("_g", "m", "b", F.col("before").alias("start"), "total")
-
-    # ranks of the values in those bins
-    inside = Window.partitionBy("_g", "m", "b").orderBy("v")
-    ranked = counts.join(bins, ["_g", "m", "b"]).withColumn("before", F.col("start") + earlier(inside))
-    picked = []
-    for name, (value, p) in wanted.items():
-        own, at = F.col("m") == number[str(value)], position(p)
-        low, high = (F.max(F.when(own & holds(rank), F.col("v"))) for rank in (F.floor(at), F.ceil(at)))
-        part = F.max(F.when(own, at - F.floor(at)))
-        picked.append(F.when(part == 0, low).otherwise(low + (high - low) * part).alias(name))
-    found = ranked.groupBy("_g").agg(*picked)
-
-    others = [F.count(F.lit(1)).alias("_rows"), *(c.alias(name) for name, c in columns.items() if name not in wanted)]
+    # one sketch for each value gives the bounds of all its quantiles, which lie at most one rank off
+    sources = {str(source): value(source) for source, _ in wanted.values()}
+    number = {source: i for i, source in enumerate(sources)}
+    near_ranks: dict[str, list[float]] = {source: [] for source in sources}
+    bounds: dict[str, tuple[str, str, str]] = {}
+    for name, (source, p) in wanted.items():
+        i, found = number[str(source)], near_ranks[str(source)]
+        bounds[name] = (f"_v{i}", f"_b{i}[{len(found)}]", f"_b{i}[{len(found) + 1}]")
+        found += [max(p - 2 / ACCURACY, 0.0), min(p + 2 / ACCURACY, 1.0)]
+    first = [F.percentile_approx(v, near_ranks[source], ACCURACY).alias(f"_b{number[source]}") for source, v in sources.items()]
+    kept = [c.alias(name) for name, c in columns.items() if name not in wanted]
+    groups = df.groupBy(group).agg(*first, *kept) if by else df.agg(*first, *kept)  # also an empty table gives a row
+
+    rows = df.select(group, *(v.alias(f"_v{number[source]}") for source, v in sources.items()))
+    near = [F.expr(_around(*bounds[name])).alias(f"_n{k}") for k, name in enumerate(wanted)]
+    others = [name for name in columns if name not in wanted]
     if by:
-        groups = df.groupBy(group.alias("_g")).agg(*others)
-    else:  # also an empty table gives a row
-        groups = df.agg(*others).withColumn("_g", group)
-    return groups.join(found, "_g", "left").select(*[F.col(f"_g.{k}").alias(k) for k in by], *columns)
+        found = rows.join(groups, "_g").groupBy("_g").agg(*near, *(F.first(name).alias(name) for name in others))
+    else:  # one row each
+        found = rows.crossJoin(F.broadcast(groups.drop(*others))).agg(*near).crossJoin(groups.select(*others))
+    quantile = {name: F.expr(_interpolated(f"_n{k}", p)) for k, (name, (_, p)) in enumerate(wanted.items())}
+    return found.select(*[F.col(f"_g.{k}").alias(k) for k in by], *(quantile.get(name, F.col(name)).alias(name) for name in columns))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,3 +200,16 @@ def test_summarise_matches_sorted_values(spark):
             assert found[g][name] == (pytest.approx(np.quantile(values, p)) if values else None)
     everything = [w for _, _, w in rows if w is not None]
     assert [tuple(r) for r in quantiles.summarise(df, [], mid=("w", 0.5)).collect()] == [(np.median(everything),)]
+
+
+@pytest.mark.parametrize("accuracy", [10, 1000])
+def test_summarise_is_exact_beyond_the_sketch(spark, monkeypatch, accuracy):
+    """Groups with far more values than the sketch keeps, and one value with a third of a group."""
+    monkeypatch.setattr(quantiles, "ACCURACY", accuracy)
+    rng = np.random.default_rng(accuracy)
+    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 2, 9000), np.round(np.exp(rng.normal(3, 2, 9000)), 1))]
+    rows += [(0, 7.0)] * 2500
+    df = spark.createDataFrame(rows, "g int, v double").repartition(5)
+    got = {r.g: tuple(r)[1:] for r in quantiles.summarise(df, ["g"], a=("v", 0.01), b=("v", 0.5), c=("v", 0.99)).collect()}
+    for g, found in got.items():
+        assert np.allclose(found, np.quantile([v for k, v in rows if k == g], [0.01, 0.5, 0.99]), rtol=1e-12)
