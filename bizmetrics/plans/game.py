@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..functions import dates
 from ..functions.stats import ratio
-from ..operators import charts, enrich, quantiles
+from ..operators import baskets, charts, enrich, quantiles, shifts
 from ..sources import read_table
 
 
@@ -329,7 +329,70 @@ def item_repeat_purchase(spark: SparkSession, root: str, days: int = 30) -> Data
     )
 
 
+def item_companions(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Per item, the ``k`` items whose buyers overlap most with its own (Jaccard similarity)."""
+    owners, pairs = baskets.common_owners(_valid(_purchases(spark, root)), "player_id", "item_code")
+    of = lambda name: owners.select(F.col("thing").alias(name), F.col("owners").alias(f"{name}_owners"))
+    either = F.col("a_owners") + F.col("b_owners") - F.col("common")
+    pairs = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("similarity", F.col("common") / either)
+    # each pair recommends both of its items
+    sides = F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y"))))
+    both = pairs.select(sides.alias("s"), "common", "similarity").select("s.*", "common", "similarity")
+    rank = F.row_number().over(Window.partitionBy("x").orderBy(F.desc("similarity"), "y"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        F.col("x").cast("int").alias("item_code"), "rank", F.col("y").cast("int").alias("companion_code"),
+        F.col("common").alias("common_buyers"), "similarity",
+    )
+
+
+def seller_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per item, typical prices between players and in the shop, and how far they lie apart."""
+    traded, amount = F.col("seller_id").isNotNull(), F.col("amount")
+    valid = _valid(_purchases(spark, root)).select(
+        "item_code", F.when(traded, amount).alias("player_amount"), F.when(~traded, amount).alias("shop_amount")
+    )
+    prices = quantiles.summarise(
+        valid, ["item_code"],
+        player_sales=F.count("player_amount"),
+        shop_sales=F.count("shop_amount"),
+        player_price=("player_amount", 0.5),
+        shop_price=("shop_amount", 0.5),
+    )
+    dearer = valid.join(prices.select("item_code", "shop_price"), "item_code").where(
+        F.col("player_amount") > F.col("shop_price")
+    ).groupBy("item_code").agg(F.count("*").alias("dearer"))
+    names = read_table(spark, root, "game_items").select("item_code", "item_name")
+    both = F.col("player_price").isNotNull() & F.col("shop_price").isNotNull()
+    return prices.join(dearer, "item_code", "left").join(names, "item_code", "left").select(
+        "item_code", "item_name", "player_sales", "shop_sales", "player_price", "shop_price",
+        (F.col("player_price") / F.col("shop_price") - 1).alias("spread"),
+        F.when(both, F.coalesce("dearer", F.lit(0)) / F.col("player_sales")).alias("dearer_share"),
+    )
+
+
+def item_sales_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Per item, the periods in which it sold steadily, to see when sales moved to a new level."""
+    sold = _valid(_purchases(spark, root)).withColumn("day", dates.parse_game_date("purchase_date")).where("day is not null")
+    daily = session.written(sold.groupBy("item_code", "day").agg(F.count("*").alias("n")), "item_days")
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))  # one row
+    # an item has one entry for each day with sales, and gets zeros for the others
+    items = daily.groupBy("item_code").agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("sales")).crossJoin(F.broadcast(span))
+    series = F.transform(F.sequence("first", "last"), lambda day: F.coalesce(F.try_element_at("sales", day), F.lit(0)))
+    items = items.select("item_code", F.col("first").alias("start"), series.alias("series"))
+    found = items.select("item_code", "start", "series", F.posexplode(shifts.periods(F.col("series"))).alias("at", "p"))
+    days = F.col("p.last") - F.col("p.first") + 1
+    bought = F.aggregate(F.slice("series", F.col("p.first") + 1, days), F.lit(0).cast("long"), lambda total, n: total + n)
+    found = found.select(
+        "item_code", (F.col("at") + 1).alias("period"),
+        F.date_add("start", F.col("p.first")).alias("first_day"), F.date_add("start", F.col("p.last")).alias("last_day"),
+        bought.alias("purchases"), (bought / days).alias("per_day"),
+    )
+    before = F.lag("per_day").over(Window.partitionBy("item_code").orderBy("period"))
+    return found.withColumn("change", ratio(F.col("per_day"), before) - 1)
+
+
 QUERIES = [
+    "item_companions", "seller_price_spread", "item_sales_shifts",
     "game_db_load", "payer_share", "buyer_profile", "top_buyer_groups",
     "game_monetisation_report", "player_spend_distribution", "item_sales_structure",
     "item_category_structure", "purchase_item_lookup", "approx_item_reach",

@@ -116,7 +116,31 @@ SELECT transaction_id, player_id, item_code, amount, reason FROM (
                    WHEN item_code NOT IN (SELECT item_code FROM game_items) THEN 'unknown_item' END AS reason
   FROM item_purchases p) WHERE reason IS NOT NULL"""
 
+# Every buyer's pairs of items, which is what the report avoids.
+ITEM_COMPANIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT item_code, player_id FROM {VALID} x),
+n AS (SELECT item_code, count(*) AS buyers FROM b GROUP BY 1),
+c AS (SELECT x.item_code, y.item_code AS companion_code, count(*) AS common_buyers
+      FROM b x JOIN b y ON x.player_id = y.player_id AND x.item_code <> y.item_code GROUP BY 1, 2),
+s AS (SELECT c.*, common_buyers / (p.buyers + q.buyers - common_buyers) AS similarity
+      FROM c JOIN n p ON p.item_code = c.item_code JOIN n q ON q.item_code = companion_code),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_code ORDER BY similarity DESC, companion_code) AS rank FROM s)
+SELECT item_code, CAST(rank AS INTEGER) AS rank, companion_code, common_buyers, similarity FROM r WHERE rank <= 3"""
+
+SELLER_PRICE_SPREAD_SQL = f"""
+WITH v AS (SELECT * FROM {VALID} x),
+p AS (SELECT item_code, count(seller_id) AS player_sales, count(*) - count(seller_id) AS shop_sales,
+             quantile_cont(amount, 0.5) FILTER (WHERE seller_id IS NOT NULL) AS player_price,
+             quantile_cont(amount, 0.5) FILTER (WHERE seller_id IS NULL) AS shop_price FROM v GROUP BY 1),
+d AS (SELECT item_code, count(*) FILTER (WHERE seller_id IS NOT NULL AND amount > shop_price) AS dearer
+      FROM v JOIN p USING (item_code) GROUP BY 1)
+SELECT p.item_code, item_name, player_sales, shop_sales, player_price, shop_price, player_price / shop_price - 1 AS spread,
+       CASE WHEN player_sales > 0 AND shop_sales > 0 THEN dearer / player_sales END AS dearer_share
+FROM p JOIN d USING (item_code) LEFT JOIN game_items USING (item_code)"""
+
 ORACLES = {
+    "item_companions": ITEM_COMPANIONS_SQL,
+    "seller_price_spread": SELLER_PRICE_SPREAD_SQL,
     "payer_share": PAYER_SHARE_SQL,
     "buyer_profile": BUYER_PROFILE_SQL,
     "top_buyer_groups": TOP_BUYER_GROUPS_SQL,
