@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..functions import dates, text
 from ..functions.stats import ratio
-from ..operators import quantiles, tables
+from ..operators import quantiles, ranks, tables
 from ..sources import read_table
 
 LABELS = ["region", "device", "channel"]
@@ -628,7 +628,81 @@ def session_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def channel_payback_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, the share of monthly cohorts that have paid back their advertising by each month of age."""
+    cohorts = cohort_roi(spark, root).where("spend > 0")
+    back = F.col("payback_age").isNotNull() & (F.col("payback_age") <= F.col("age"))
+    found = cohorts.groupBy("channel", "age").agg(F.count("*").alias("cohorts"), F.count_if(back).alias("paid_back"))
+    return found.withColumn("share", F.col("paid_back") / F.col("cohorts"))
+
+
+def spend_response_scatter(spark: SparkSession, root: str) -> DataFrame:
+    """Daily advertising spend and new users per channel, with the line fitted through them."""
+    new = profiles(spark, root).groupBy("channel", F.col("first_day").alias("day")).agg(F.count("*").alias("new_users"))
+    points = channel_day_costs(spark, root).join(new, ["channel", "day"], "left").withColumn(
+        "new_users", F.coalesce("new_users", F.lit(0)).cast("long")
+    )
+    x, y, channel = F.col("spend"), F.col("new_users").cast("double"), Window.partitionBy("channel")
+    spread_x, spread_y, both = (f.over(channel) for f in (F.var_pop(x), F.var_pop(y), F.covar_pop(x, y)))
+    # a constant column may show a tiny variance from rounding
+    varies = F.min(x).over(channel) < F.max(x).over(channel)
+    answers = F.min(y).over(channel) < F.max(y).over(channel)
+    slope = both / spread_x
+    return points.select(
+        "channel", "day", "spend", "new_users",
+        F.when(varies & answers, both / F.sqrt(spread_x * spread_y)).alias("correlation"),
+        F.when(varies, slope).alias("slope"),
+        F.when(varies, F.avg(y).over(channel) - slope * F.avg(x).over(channel)).alias("intercept"),
+    )
+
+
+def robot_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, how much of its traffic automated visitors made up; sessions without them are written as a table.
+
+    A robot has at least 100 valid sessions with a median length below 10 seconds.
+    """
+    out = session.fresh_dir(spark, "robot_traffic")
+    sess = session.written(sessions(spark, root), "sessions").withColumn("channel", F.coalesce("channel", F.lit("unknown")))
+    valid = F.when(F.col("valid"), F.col("duration_s"))
+    # lengths are whole seconds, so a few counts tell on which side of the limit the median lies
+    short, long = F.when(valid < 10, valid), F.when(valid >= 10, valid)
+    users = sess.groupBy("user_id").agg(
+        F.count(valid).alias("n"), F.count(short).alias("short"), F.max(short).alias("last"), F.min(long).alias("next")
+    )
+    half = 2 * F.col("short") == F.col("n")  # the median lies between the two middle lengths
+    below = (2 * F.col("short") > F.col("n")) | (half & (F.col("last") + F.col("next") < 2 * 10))
+    users.where((F.col("n") >= 100) & below).select("user_id").write.parquet(f"{out}/robots")
+    robots = spark.read.parquet(f"{out}/robots").withColumn("robot", F.lit(True))
+    marked = sess.join(robots, "user_id", "left").withColumn("robot", F.coalesce("robot", F.lit(False)))
+    marked.where(~F.col("robot")).drop("robot").write.parquet(f"{out}/sessions")
+    found = quantiles.summarise(
+        marked, ["channel"],
+        sessions=F.count("*"),
+        robot_sessions=F.count_if("robot"),
+        robot_share=F.count_if("robot") / F.count("*"),
+        median_s=(valid, 0.5),
+        human_median_s=(F.when(~F.col("robot"), valid), 0.5),
+    )
+    return found
+
+
+def buyer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers scored from 1 to 5 by how recently, how often and for how much they buy; written as a table."""
+    buyers = session.written(paid_orders(spark, root).groupBy("user_id").agg(
+        F.to_date(F.max("ordered_at")).alias("last_order"), F.count("*").alias("orders"), F.round(F.sum("revenue"), 2).alias("revenue"),
+    ), "buyers")
+    total = buyers.agg(F.count("*").alias("buyers"))
+    scored = buyers
+    for column, score in (("last_order", "recency_score"), ("orders", "frequency_score"), ("revenue", "revenue_score")):
+        worse = ranks.running_total(buyers.groupBy(column).agg(F.count("*").alias("n")), column, "n", "worse")
+        points = (1 + F.floor(5 * F.col("worse") / F.col("buyers"))).cast("int").alias(score)
+        scored = scored.join(worse.crossJoin(F.broadcast(total)).select(column, points), column)
+    names = ["user_id", "last_order", "orders", "revenue", "recency_score", "frequency_score", "revenue_score"]
+    return session.written(scored.select(names), "buyer_segments")
+
+
 QUERIES = [
+    "channel_payback_curve", "spend_response_scatter", "robot_traffic", "buyer_segments",
     "marketing_load", "orders_change_merge", "user_profiles", "channel_cac", "cohort_ltv",
     "cohort_roi", "retention", "roi_dynamics", "payer_conversion_by_dimension",
     "ltv_roi_by_dimension", "retention_by_payer", "active_users", "approx_daily_users",

@@ -438,7 +438,77 @@ def listing_price_dynamics(spark: SparkSession, root: str) -> DataFrame:
     return monthly.select(*by, "listings", "median_price_per_m2", (F.col("median_price_per_m2") / before - 1).alias("change"))
 
 
+# ---------------------------------------------------------------- appraisal and growing dashboard
+
+
+def open_listing_appraisal(spark: SparkSession, root: str) -> DataFrame:
+    """Market value of every flat still for sale, by sold flats of its locality, type and distance band; written as a table."""
+    good, bad = ingest_listings(read_table(spark, root, "flat_listings"))
+    out = session.fresh_dir(spark, "open_listing_appraisal")
+    bad.write.parquet(f"{out}/quarantine")
+    kind = ["locality", "flat_type", "band"]
+    good = good.withColumn("band", enrich.band_of("city_centers_nearest", DISTANCE_EDGES))
+    sold = quantiles.summarise(
+        good.where(F.col("days_exposition").isNotNull()), kind, comparables=F.count("*"), typical=("price_per_m2", 0.5)
+    )
+    priced = clean.join_group_stats(good.where(F.col("days_exposition").isNull()), sold, kind)
+    value = F.col("total_area") * F.col("typical")
+    priced.select(
+        "listing_id", F.col("last_price").alias("asking_price"), F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"),
+        value.alias("market_value"), (F.col("last_price") / value - 1).alias("deviation"),
+    ).write.parquet(f"{out}/appraisal")
+    return spark.read.parquet(f"{out}/appraisal")
+
+
+PERIOD_FILTERS = ["quarter", "locality", "flat_type", "band"]
+
+
+def add_to_summaries(raw: DataFrame, path: str) -> None:
+    """Summarise a delivery of raw adverts and add it to the summaries at ``path``.
+
+    A summary has the number of listings and a mergeable sketch of their prices
+    for each quarter, locality, flat type and band.  Earlier deliveries are
+    neither read nor changed.  Rejected adverts go to ``<path>_quarantine``.
+    """
+    good, bad = ingest_listings(raw)
+    bad.write.mode("append").parquet(f"{path}_quarantine")
+    cells = good.withColumns({
+        "quarter": F.trunc("published_on", "quarter"), "band": enrich.band_of("city_centers_nearest", DISTANCE_EDGES)
+    }).groupBy(*PERIOD_FILTERS).agg(
+        F.count("*").alias("listings"),
+        F.kll_sketch_agg_double("price_per_m2", SKETCH_SIZE).alias("values"),
+        F.kll_sketch_agg_double("last_price", SKETCH_SIZE).alias("prices"),
+    )
+    cells.write.mode("append").parquet(path)
+
+
+#: Size of the price sketches; medians are then off by about half a percent of a row's listings at most.
+SKETCH_SIZE = 800
+
+
+def value_by_period(summaries: DataFrame) -> DataFrame:
+    """Listings and typical prices for each combination of the dashboard's filters, from summaries alone."""
+    levels = summaries.cube(*PERIOD_FILTERS).agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("listings").alias("listings"),
+        F.kll_merge_agg_double("values", SKETCH_SIZE).alias("values"), F.kll_merge_agg_double("prices", SKETCH_SIZE).alias("prices"),
+    )
+    median = lambda sketch: F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
+    return levels.select("level", *PERIOD_FILTERS, "listings", median("values").alias("market_value"), median("prices").alias("median_price"))
+
+
+def market_value_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard of market value by quarter and every filter, from summaries of two deliveries."""
+    raw = read_table(spark, root, "flat_listings")
+    out = session.fresh_dir(spark, "market_value_periods")
+    early = F.coalesce(F.col("first_day_exposition") < "2018-01-01", F.lit(False))
+    for delivery in (raw.where(early), raw.where(~early)):
+        add_to_summaries(delivery, f"{out}/summaries")
+    value_by_period(spark.read.parquet(f"{out}/summaries")).write.parquet(f"{out}/dashboard")
+    return spark.read.parquet(f"{out}/dashboard")
+
+
 QUERIES = [
+    "open_listing_appraisal", "market_value_periods",
     "listings_ingest", "listings_upsert", "property_dashboard", "price_per_m2",
     "listing_calendar", "distance_bands", "fill_missing_params", "trim_price_outliers",
     "market_value_by_type", "typical_flat", "distance_profile", "price_histogram",

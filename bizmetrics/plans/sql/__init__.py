@@ -8,9 +8,9 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from . import funding, game, journeys, marketing, property
+    from . import funding, game, investment, journeys, marketing, property
 
     out: dict[str, str] = {}
-    for module in (property, game, funding, marketing, journeys):
+    for module in (property, game, funding, marketing, journeys, investment):
         out.update(module.ORACLES)
     return out

@@ -260,7 +260,56 @@ FROM site_visits GROUP BY 1"""
 LIVE_HOURLY_REVENUE_SQL = f"""WITH {BASE}
 SELECT date_trunc('hour', ordered_at) AS hour, count(*) AS orders, sum(revenue) AS revenue FROM p GROUP BY 1"""
 
+CHANNEL_PAYBACK_CURVE_SQL = f"""WITH roi_table AS ({COHORT_ROI_SQL}),
+x AS (SELECT channel, age, count(*) AS cohorts, count(*) FILTER (WHERE payback_age <= age) AS paid_back
+      FROM roi_table WHERE spend > 0 GROUP BY 1, 2)
+SELECT *, paid_back / cohorts AS share FROM x"""
+
+SPEND_RESPONSE_SCATTER_SQL = f"""WITH {BASE},
+x AS (SELECT cd.channel, cd.day, spend, coalesce(n, 0) AS new_users
+      FROM cd LEFT JOIN nu ON nu.channel = cd.channel AND nu.first_day = cd.day),
+f AS (SELECT channel, min(spend) < max(spend) AS varies, min(new_users) < max(new_users) AS answers,
+             corr(new_users, spend) AS r, regr_slope(new_users, spend) AS slope, regr_intercept(new_users, spend) AS intercept
+      FROM x GROUP BY 1)
+SELECT x.*, CASE WHEN varies AND answers THEN r END AS correlation, CASE WHEN varies THEN slope END AS slope,
+       CASE WHEN varies THEN intercept END AS intercept FROM x JOIN f USING (channel)"""
+
+ROBOT_TRAFFIC_SQL = f"""WITH x AS (
+  SELECT user_id, coalesce(channel, 'unknown') AS channel, CASE WHEN valid THEN duration_s END AS d FROM ({MARKETING_LOAD_SQL}) m),
+r AS (SELECT user_id FROM x GROUP BY 1 HAVING count(d) >= 100 AND quantile_cont(d, 0.5) < 10),
+y AS (SELECT *, user_id IN (SELECT user_id FROM r) AS robot FROM x)
+SELECT channel, count(*) AS sessions, count(*) FILTER (WHERE robot) AS robot_sessions,
+       count(*) FILTER (WHERE robot) / count(*) AS robot_share, quantile_cont(CAST(d AS DOUBLE), 0.5) AS median_s,
+       quantile_cont(CAST(d AS DOUBLE), 0.5) FILTER (WHERE NOT robot) AS human_median_s FROM y GROUP BY 1"""
+
+BUYER_SEGMENTS_SQL = f"""WITH {BASE},
+x AS (SELECT user_id, CAST(max(ordered_at) AS DATE) AS last_order, count(*) AS orders, round(sum(revenue), 2) AS revenue FROM p GROUP BY 1)
+SELECT x.*, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS revenue_score FROM x"""
+
+DEVICE_EFFECT_ADJUSTED_SQL = f"""WITH {BASE}{UNITS},
+wl AS (SELECT arm, pr.channel, pr.region, date_trunc('month', first_day) AS month, metric,
+             CASE metric WHEN 'revenue' THEN revenue ELSE CAST(converted AS INTEGER) END AS x
+      FROM units JOIN pr USING (user_id), (VALUES ('revenue'), ('conversion')) t(metric) WHERE arm IN ('mobile', 'desktop')),
+wg AS (SELECT metric, channel, region, month, count(*) AS n,
+             count(*) FILTER (WHERE arm = 'mobile') AS nm, count(*) FILTER (WHERE arm = 'desktop') AS nd,
+             avg(x) FILTER (WHERE arm = 'mobile') - avg(x) FILTER (WHERE arm = 'desktop') AS effect,
+             var_samp(x) FILTER (WHERE arm = 'mobile') AS vm, var_samp(x) FILTER (WHERE arm = 'desktop') AS vd
+      FROM wl GROUP BY ALL),
+wc AS (SELECT metric, sum(n) AS n_all, sum(n * effect) AS e, sum(n * n * (vm / nm + vd / nd)) AS v
+      FROM wg WHERE nm >= 2 AND nd >= 2 GROUP BY 1),
+w AS (SELECT metric, count(*) AS units, avg(x) FILTER (WHERE arm = 'mobile') - avg(x) FILTER (WHERE arm = 'desktop') AS plain_effect
+      FROM wl GROUP BY 1)
+SELECT metric, units, CAST(coalesce(n_all, 0) AS BIGINT) AS compared_units, plain_effect, e / n_all AS adjusted_effect, sqrt(v) / n_all AS std_error
+FROM w LEFT JOIN wc USING (metric)"""
+
 ORACLES = {
+    "channel_payback_curve": CHANNEL_PAYBACK_CURVE_SQL,
+    "spend_response_scatter": SPEND_RESPONSE_SCATTER_SQL,
+    "robot_traffic": ROBOT_TRAFFIC_SQL,
+    "buyer_segments": BUYER_SEGMENTS_SQL,
+    "device_effect_adjusted": DEVICE_EFFECT_ADJUSTED_SQL,
     "user_profiles": USER_PROFILES_SQL,
     "marketing_load": MARKETING_LOAD_SQL,
     "orders_change_merge": ORDERS_CHANGE_MERGE_SQL,

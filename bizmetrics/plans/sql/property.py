@@ -222,7 +222,17 @@ g AS (SELECT locality, flat_type, count(*) AS listings, quantile_cont(last_price
       FROM clean GROUP BY locality, flat_type)
 SELECT *, listings / sum(listings) OVER (PARTITION BY locality) AS share_of_locality FROM g"""
 
+OPEN_LISTING_APPRAISAL_SQL = f"""WITH {CLEAN_LISTINGS},
+b AS (SELECT *, {BAND} AS band FROM clean),
+m AS (SELECT locality, flat_type, band, count(*) AS n, quantile_cont(price_per_m2, 0.5) AS typical
+      FROM b WHERE days_exposition IS NOT NULL GROUP BY 1, 2, 3)
+SELECT listing_id, last_price AS asking_price, coalesce(n, 0) AS comparables, total_area * typical AS market_value,
+       last_price / (total_area * typical) - 1 AS deviation
+FROM b LEFT JOIN m ON m.locality IS NOT DISTINCT FROM b.locality AND m.flat_type = b.flat_type AND m.band IS NOT DISTINCT FROM b.band
+WHERE days_exposition IS NULL"""
+
 ORACLES = {
+    "open_listing_appraisal": OPEN_LISTING_APPRAISAL_SQL,
     "listings_ingest": LISTINGS_INGEST_SQL,
     "listings_upsert": LISTINGS_INGEST_SQL,
     "price_per_m2": PRICE_PER_M2_SQL,

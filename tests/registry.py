@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from bizmetrics.plans import experiments, funding, game, journeys, marketing, models
+from bizmetrics.plans import experiments, funding, game, investment, journeys, marketing, models
 from bizmetrics.plans import property as prop
 from bizmetrics.plans.sql import oracle_queries
 from bizmetrics.streaming import reports
 
-MODULES = [prop, game, funding, marketing, journeys, experiments, models, reports]
+MODULES = [prop, game, funding, marketing, journeys, investment, experiments, models, reports]
 
 
 def report_functions() -> dict:
