@@ -76,9 +76,9 @@ def plain_spans(text: str) -> list[tuple[int, str, int]]:
 #: Cyrillic, Greek and rare Latin letters, and the Latin letters that they look like.
 _ALIKE = dict(zip("ſıİасеорхуіјѕԁһАВСЕНІКМОРТХУЅЈαορνικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "siIaceopxyijsdhABCEHIKMOPTXYSJaopvikABEZHIKMNOPTYX"))
 _DIGITS = {c: str(unicodedata.decimal(c)) for c in map(chr, range(0x0660, sys.maxunicode + 1)) if c.isdecimal()}
-#: Full-width forms follow ASCII in order.
-_WIDE = {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
-_LETTERS = str.maketrans(_ALIKE | _DIGITS | _WIDE)
+#: Other forms of one ASCII character: full-width, bold, circled, raised and so on.
+_FORMS = {c: n for c in map(chr, range(0xA1, 0x20000)) if len(n := unicodedata.normalize("NFKC", c)) == 1 and "!" <= n <= "~"}
+_LETTERS = str.maketrans(_FORMS | _ALIKE | _DIGITS)
 _HIDDEN = "­​-‍⁠﻿"
 
 #: Digits as words in English, French, German and Spanish.
@@ -86,6 +86,7 @@ _SPELLED = {
     word: str(k)
     for words in (
         "zero one two three four five six seven eight nine",
+        "oh",
         "zéro un deux trois quatre cinq six sept huit neuf",
         "null eins zwei drei vier fünf sechs sieben acht neun",
         "cero uno dos tres cuatro cinco seis siete ocho nueve",
@@ -95,19 +96,26 @@ _SPELLED = {
 _NUMBER = rf"\b(?:{'|'.join(sorted(_SPELLED, key=len, reverse=True))})\b"
 _GAP = r"[ \t]{1,3}"
 _OPEN, _CLOSE = r"[ \t]{0,3}[\[({<][ \t]{0,3}", r"[ \t]{0,3}[\])}>][ \t]{0,3}"
+#: Words for "@" that mean nothing else, in Spanish, Portuguese, French and German, and words for ".".
+_SIGN, _POINT = "(?:arroba|arobase|klammeraffe)", "(?:dot|punkt|point|punto)"
+#: After such a word, the parts of a domain may be joined by free-standing words.
+_NAMED = re.compile(rf"(?<=\w){_GAP}{_SIGN}{_GAP}([a-z0-9-]+(?:(?:{_GAP}{_POINT}{_GAP}|\.)[a-z0-9-]+)+)", re.I)
+_WORD_POINT = re.compile(rf"{_GAP}{_POINT}{_GAP}", re.I)
 
 #: Steps of the rewriting in order: what is replaced, and by what.
 _STEPS = (
     (re.compile(f"[{_HIDDEN}]+"), lambda m: ""),
     (re.compile(rf"{_NUMBER}(?:(?:{_GAP}|-){_NUMBER})*", re.I), lambda m: "".join(_SPELLED[w] for w in re.split(r"[ \t-]+", m[0].lower()))),
     (re.compile(rf"\bplus{_GAP}(?=[0-9])", re.I), lambda m: "+"),
-    (re.compile(rf"(?<=[\w]){_OPEN}(?:dot|punkt|point|punto){_CLOSE}(?=\w)|(?<=\w){_GAP}dot{_GAP}(?=\w)", re.I), lambda m: "."),
-    (re.compile(rf"(?<=\w){_OPEN}(?:at|@){_CLOSE}(?=\w)", re.I), lambda m: "@"),
+    (_NAMED, lambda m: "@" + _WORD_POINT.sub(".", m[1])),
+    (re.compile(rf"(?<=[\w]){_OPEN}{_POINT}{_CLOSE}(?=\w)|(?<=\w){_GAP}dot{_GAP}(?=\w)", re.I), lambda m: "."),
+    (re.compile(rf"(?<=\w){_OPEN}(?:at|@|{_SIGN}){_CLOSE}(?=\w)", re.I), lambda m: "@"),
+    (re.compile(rf"(?<=\w){_GAP}@{_GAP}(?=[A-Za-z0-9-]+\.[A-Za-z0-9])"), lambda m: "@"),
 )
 #: "at" alone is a common word; it counts only if the text after it had a written "dot".
 _AT = re.compile(rf"(?<=\w){_GAP}at{_GAP}(?=[A-Za-z0-9-]+\.[A-Za-z0-9])", re.I)
-#: Covers all letters and digits that ``_LETTERS`` replaces.
-_ODD = re.compile("[ſıİͰ-ԯ٠-῿꘠-꯿！-～\U00010000-\U0001ffff]")
+#: All letters and digits that ``_LETTERS`` replaces.
+_ODD = re.compile(f"[{''.join(map(chr, sorted(_LETTERS)))}]")
 
 
 class Rewritten:

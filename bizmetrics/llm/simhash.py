@@ -110,14 +110,13 @@ def near_links(codes: DataFrame, distance: int, slice_rows: int = SLICE) -> Data
     return parts.repartition(*key).sortWithinPartitions(*key).mapInArrow(link, "a bigint, b bigint")
 
 
-def _groups(df: DataFrame, key: str, text: str, words: int, distance: int) -> tuple[DataFrame, DataFrame]:
-    """The rows as ``key, fp``, and each distinct ``fp`` with its smallest key ``first`` and its group ``root``."""
-    rows = written(df.select(F.col(key).alias("key"), fingerprints(F.col(text), words).alias("fp")), "simhash")
+def _members(rows: DataFrame, distance: int) -> DataFrame:
+    """Each distinct ``fp`` of ``rows`` with its smallest ``key``, called ``first``, and its group ``root``."""
     first = rows.groupBy("fp").agg(F.min("key").alias("first"))
     groups = connected_components(near_links(first.select("fp"), distance))
     root = F.coalesce("component", "fp")
     members = first.join(groups, first["fp"] == groups["node"], "left").select("fp", "first", root.alias("root"))
-    return rows, written(members, "simhash")
+    return written(members, "simhash")
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, distance: int = 4) -> DataFrame:
@@ -128,7 +127,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     with a null key take part and get their group's smallest key; it is null
     only if the whole group has none.  Repeated rows stay repeated.
     """
-    rows, members = _groups(df, key, text, words, distance)
+    rows = written(df.select(F.col(key).alias("key"), fingerprints(F.col(text), words).alias("fp")), "simhash")
+    members = _members(rows, distance)
     lowest = members.groupBy("root").agg(F.min("first").alias("component_id"))
     named = members.join(lowest, "root").select("fp", "component_id")
     return rows.join(named, "fp").select(F.col("key").alias(key), "fp", "component_id")
@@ -140,9 +140,10 @@ def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     Rows with a null key stay only if their whole group has none.  Different
     texts under one key are in groups of their own, and each group keeps a row.
     """
-    _, members = _groups(df, key, text, words, distance)
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), fingerprints(F.col(text), words).alias("fp"))
+    rows = written(rows, "simhash")
     best = F.min(F.struct(F.col("first").isNull().alias("nameless"), "first", "fp")).alias("best")
-    kept = members.groupBy("root").agg(best).select(F.col("best.first").alias("_first"), F.col("best.fp").alias("_kept"))
-    marked = df.withColumn("_fp", fingerprints(F.col(text), words))
-    found = marked.join(kept, (marked["_fp"] == kept["_kept"]) & marked[key].eqNullSafe(kept["_first"]), "left_semi")
-    return found.dropDuplicates([key, "_fp"]).drop("_fp")
+    kept = _members(rows.select("key", "fp"), distance).groupBy("root").agg(best)
+    kept = kept.select(F.col("best.first").alias("first"), F.col("best.fp").alias("kept"))
+    found = rows.join(kept, (rows["fp"] == kept["kept"]) & rows["key"].eqNullSafe(kept["first"]), "left_semi")
+    return found.dropDuplicates(["key", "fp"]).select("row.*")

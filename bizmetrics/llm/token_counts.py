@@ -1,11 +1,10 @@
 """Token counts of texts from a table of frequent pieces.
 
 A text is cut before spaces into pieces that the tokenizer never joins, so its
-token count is the sum over its pieces.  One pass over all texts finds the
-frequent pieces: each task counts its own and passes on only the most frequent
-ones.  Their lengths go to every worker as one table of bounded size.  Pieces
-that are not in it are encoded once by each worker, which remembers them.  The
-pieces themselves are never shuffled.
+token count is the sum over its pieces.  The frequent pieces of a sample of
+texts go to every worker with their lengths, as one table of bounded size.
+Pieces that are not in it are encoded once by each worker, which remembers
+them.  Pieces are never shuffled, and the counts don't depend on the sample.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import re
 from collections import Counter
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +20,8 @@ from .tokenizing import encoder
 
 #: Pieces in the table that every worker gets.
 FREQUENT = 65_536
-#: Most frequent pieces that a task passes on, and distinct ones it counts at once.
-FROM_TASK, COUNTED = 8_192, 500_000
+#: Texts that the table is made from, and the most characters that one of them may have.
+SAMPLE, SAMPLE_CHARS = 4_000, 20_000
 #: Other pieces that a worker remembers; when full, it starts anew.
 REMEMBERED = 500_000
 #: Longer pieces are neither counted nor remembered.
@@ -40,20 +38,11 @@ def pieces(text: str) -> list[str]:
 
 
 def frequent_pieces(texts: DataFrame, size: int = FREQUENT) -> list[str]:
-    """The ``size`` most frequent pieces of all texts (the frame's only column)."""
-
-    def count(batches):
-        found: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                found.update(pieces(text.as_py() or "")[1:])
-                if len(found) > COUNTED:
-                    found = Counter(dict(found.most_common(COUNTED // 4)))
-        top = [(p, n) for p, n in found.most_common(FROM_TASK) if len(p) <= LONGEST]
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
-
-    counts = texts.mapInArrow(count, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [r.piece for r in counts.orderBy(F.desc("n"), "piece").limit(size).collect()]
+    """The most frequent pieces of a sample of texts (the frame's only column)."""
+    found: Counter[str] = Counter()
+    for row in texts.where(F.length(texts.columns[0]) <= SAMPLE_CHARS).limit(SAMPLE).collect():
+        found.update(p for p in pieces(row[0])[1:] if len(p) <= LONGEST)
+    return [piece for piece, _ in found.most_common(size)]
 
 
 class _Lengths(dict):

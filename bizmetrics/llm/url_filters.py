@@ -110,11 +110,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", bad: s
     pages are judged together like those of any other host.
     """
     new = ("host", "path", "rule", "verdict", "bad_share", "lower_bound")
-    named = pages.withColumns({"_host": host(F.col(url)), "_path": path(F.col(url))}).drop(*(c for c in new if c not in (url, bad)))
-    record = host_reputation(named.select(F.col("_host").alias("host"), F.col(bad).alias("bad")))
-    record = record.select(F.col("host").alias("_name"), "bad_share", "lower_bound")
-    joined = named.join(record, named["_host"] == record["_name"], "left").drop("_name")
-    joined = joined.withColumn("rule", rule_for(F.col("_host"), F.col("_path"), rules))
+    kept = F.struct(*(pages[f"`{c}`"] for c in pages.columns if c not in new))
+    named = pages.select(kept.alias("page"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"), F.col(bad).alias("bad"))
+    record = host_reputation(named.select("host", "bad")).select("host", "bad_share", "lower_bound")
+    joined = named.join(record, "host", "left").withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string"))
     by_host = F.when(F.col("lower_bound") > MAX_BAD_SHARE, "block").otherwise("allow")
-    return joined.withColumn("verdict", F.coalesce(by_rule, by_host)).withColumnsRenamed({"_host": "host", "_path": "path"})
+    return joined.withColumn("verdict", F.coalesce(by_rule, by_host)).select("page.*", *new)

@@ -237,10 +237,13 @@ def page_records(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     """
     content = F.coalesce(F.encode(F.col(html), "UTF-8"), F.lit(b""))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("target_uri"), content.alias("payload")).withColumn("sha1", F.sha1("payload"))
-    first = rows.groupBy("sha1").agg(F.min("key").alias("first"))
+    # many pages may have equal content, so they are compared without it
+    heads = rows.select("key", "sha1")
+    first = heads.groupBy("sha1").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = heads.join(first, "sha1").where("key != first").distinct()
     name = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
-    again = F.col("key") != F.col("first")
-    return rows.join(first, "sha1").select(
+    again = F.col("first").isNotNull()
+    return rows.join(revisits, ["key", "sha1"], "left").select(
         F.coalesce(name(F.col("key")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))).alias("record_id"),
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         "target_uri",

@@ -280,6 +280,23 @@ def test_urls(spark):
     }
 
 
+def test_columns_keep_their_names_and_values(spark):
+    df = spark.createDataFrame([(1, "http://a.b/c", True, "x", "y", "z", "w")], "page_id bigint, url string, bad boolean, _host string, _path string, _name string, page string")
+    assert url_filters.judge_urls(df, {"a.b/": "allow"}).select(*df.columns, "rule").first()[:] == (1, "http://a.b/c", True, "x", "y", "z", "w", "a.b/")
+    docs = spark.createDataFrame([(1, "some text", "x", "y"), (2, "some text", "x", "y")], "doc_id bigint, text string, _fp string, fp string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "some text", "x", "y")]
+
+
+def test_empty_tables_give_no_rows(spark, scratch_dir):
+    docs = spark.createDataFrame([], "doc_id bigint, text string, url string, bad boolean")
+    assert docs.select(token_counts.token_counts(docs, BYTES)).count() == 0
+    assert simhash.near_duplicates(docs).count() == simhash.drop_near_duplicates(docs).count() == 0
+    assert url_filters.judge_urls(docs, {"a/": "block"}).count() == 0
+    pages = docs.selectExpr("doc_id page_id", "url", "text html")
+    assert warc.page_records(pages).count() == 0
+
+
 def test_bad_hosts_are_blocked_on_evidence(spark):
     rows = [(f"http://bad{h}.spam.com/{i}", True) for h in range(3) for i in range(40)]
     rows += [(f"http://good{h}.fine.com/{i}", i == 0) for h in range(9) for i in range(40)]

@@ -87,6 +87,11 @@ DISGUISED = [
     ("call plus 44 20 7946 0958 today", "phone", "plus 44 20 7946 0958"),
     ("call +1 415 five five five 0199 today", "phone", "+1 415 five five five 0199"),
     ("mail info@firma (punkt) de today", "email", "info@firma (punkt) de"),
+    ("to \U0001d41a\U0001d41b@\U0001d41c\U0001d41d.com now", "email", "\U0001d41a\U0001d41b@\U0001d41c\U0001d41d.com"),
+    ("escribe a juan arroba ejemplo punto es, gracias", "email", "juan arroba ejemplo punto es"),
+    ("\u00e0 jean [arobase] exemple [point] fr", "email", "jean [arobase] exemple [point] fr"),
+    ("mail john @ example.com today", "email", "john @ example.com"),
+    ("call +44 oh two zero 7946 0958 today", "phone", "+44 oh two zero 7946 0958"),
     ("call +1 415 f\u0131ve five five 0199 today", "phone", "+1 415 f\u0131ve five five 0199"),
 ]
 
