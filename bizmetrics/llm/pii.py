@@ -102,20 +102,21 @@ _SIGN, _POINT = "(?:arroba|arobase|klammeraffe)", "(?:dot|punkt|point|punto)"
 _NAMED = re.compile(rf"(?<=\w){_GAP}{_SIGN}{_GAP}([a-z0-9-]+(?:(?:{_GAP}{_POINT}{_GAP}|\.)[a-z0-9-]+)+)", re.I)
 _WORD_POINT = re.compile(rf"{_GAP}{_POINT}{_GAP}", re.I)
 
-#: Steps of the rewriting in order: what is replaced, and by what.
+#: Steps of the rewriting in order: what is replaced, by what, and strings of which a text must hold one
+#: (in lower case) for the step to apply; with none it always does.
 _STEPS = (
-    (re.compile(f"[{_HIDDEN}]+"), lambda m: ""),
-    (re.compile(rf"{_NUMBER}(?:(?:{_GAP}|-){_NUMBER})*", re.I), lambda m: "".join(_SPELLED[w] for w in re.split(r"[ \t-]+", m[0].lower()))),
-    (re.compile(rf"\bplus{_GAP}(?=[0-9])", re.I), lambda m: "+"),
-    (_NAMED, lambda m: "@" + _WORD_POINT.sub(".", m[1])),
-    (re.compile(rf"(?<=[\w]){_OPEN}{_POINT}{_CLOSE}(?=\w)|(?<=\w){_GAP}dot{_GAP}(?=\w)", re.I), lambda m: "."),
-    (re.compile(rf"(?<=\w){_OPEN}(?:at|@|{_SIGN}){_CLOSE}(?=\w)", re.I), lambda m: "@"),
-    (re.compile(rf"(?<=\w){_GAP}@{_GAP}(?=[A-Za-z0-9-]+\.[A-Za-z0-9])"), lambda m: "@"),
+    (re.compile(f"[{_HIDDEN}]+"), lambda m: "", ()),
+    (re.compile(rf"{_NUMBER}(?:(?:{_GAP}|-){_NUMBER})*", re.I), lambda m: "".join(_SPELLED[w] for w in re.split(r"[ \t-]+", m[0].lower())), ()),
+    (re.compile(rf"\bplus{_GAP}(?=[0-9])", re.I), lambda m: "+", ("plus",)),
+    (_NAMED, lambda m: "@" + _WORD_POINT.sub(".", m[1]), ("arroba", "arobase", "klammeraffe")),
+    (re.compile(rf"(?<=[\w]){_OPEN}{_POINT}{_CLOSE}(?=\w)|(?<=\w){_GAP}dot{_GAP}(?=\w)", re.I), lambda m: ".", ("dot", "punkt", "point", "punto")),
+    (re.compile(rf"(?<=\w){_OPEN}(?:at|@|{_SIGN}){_CLOSE}(?=\w)", re.I), lambda m: "@", ("(", "[", "{", "<")),
+    (re.compile(rf"(?<=\w){_GAP}@{_GAP}(?=[A-Za-z0-9-]+\.[A-Za-z0-9])"), lambda m: "@", ("@",)),
 )
 #: "at" alone is a common word; it counts only if the text after it had a written "dot".
 _AT = re.compile(rf"(?<=\w){_GAP}at{_GAP}(?=[A-Za-z0-9-]+\.[A-Za-z0-9])", re.I)
-#: All letters and digits that ``_LETTERS`` replaces.
-_ODD = re.compile(f"[{''.join(map(chr, sorted(_LETTERS)))}]")
+#: Ranges that cover all letters and digits that ``_LETTERS`` replaces; wide ranges are fast to search.
+_ODD = re.compile("[ª²³¹ºĲ-ŉſıİǀ-ԯ٠-῿⁰-₟․℀-⓿⨀-⿿꘠-꯿﬩︐-\U0001ffff]")
 
 
 class Rewritten:
@@ -168,8 +169,12 @@ def disguised_spans(text: str, plain: list[tuple[int, str, int]]) -> list[tuple[
     A find that overlaps a plain one of its kind is the same identifier and is left out.
     """
     new = Rewritten(text)
-    for pattern, by in _STEPS:
-        new.replace(pattern, by)
+    known, lower = None, ""
+    for pattern, by, needs in _STEPS:
+        if needs and known is not new.text:
+            known, lower = new.text, new.text.lower()
+        if not needs or any(n in lower for n in needs):
+            new.replace(pattern, by)
     written_dots = [p[0] for p in new.parts if not p[3] and new.text[p[0]] == "."]
 
     def before_written_dot(m: re.Match) -> bool:

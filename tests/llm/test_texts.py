@@ -103,6 +103,10 @@ def test_disguised_personal_data(text, kind, found):
     assert pii.redact_text(text) == text.replace(found, f"<{kind.upper()}>")
 
 
+def test_every_odd_letter_is_looked_for():
+    assert all(pii._ODD.match(chr(c)) for c in pii._LETTERS)
+
+
 def test_prose_has_no_disguised_data():
     for text in ("We met at noon at the office dot", "one of two or three people, four at most", "Look at example.com (at least once)", ""):
         assert pii.disguised_spans(text, []) == [] and pii.redact_text(text) == text
