@@ -40,8 +40,8 @@ SHARES, SHARE_ROWS = 256, 1_000_000
 SPARE = (0, 1 / 512, 1 / 128, 1 / 32, 1)
 #: Fillings that the search for a plan with fewer sequences tries before it keeps the best one so far.
 TRIES = 5_000
-#: A filling is used as often as it can be, but for the last few times, which are decided one by one.
-ONE_BY_ONE = 8
+#: Sequences at the end of a best-fit plan that the search may fill anew.  The ones before are nearly full.
+LAST = 200
 
 PIECES = "array<struct<piece: int, start: bigint, length: int, ids_crc32: bigint>>"
 
@@ -169,12 +169,12 @@ def least_sequences(histogram: dict[int, int], capacity: int) -> int:
     return least
 
 
-def _search(histogram: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]] | None:
-    """A plan with at most ``most`` sequences, or None if none was found within ``TRIES``."""
+def _search(histogram: dict[int, int], capacity: int, most: int) -> list[tuple[int, ...]] | None:
+    """Fillings for at most ``most`` sequences, or None if none were found within ``TRIES``."""
     counts = dict(histogram)
     waste = most * capacity - sum(n * c for n, c in counts.items())
-    path: list[tuple[tuple[int, ...], int]] = []
-    seen: dict[frozenset, int] = {}
+    path: list[tuple[int, ...]] = []
+    seen: dict[int, int] = {}
 
     def choices() -> Iterator[tuple[int, ...]]:
         longest = max(counts)
@@ -183,8 +183,8 @@ def _search(histogram: dict[int, int], capacity: int, most: int) -> list[tuple[t
             yield (longest, *added)
 
     def use(filling: tuple[int, ...], times: int) -> None:
-        for n, c in Counter(filling).items():
-            counts[n] = counts.get(n, 0) - times * c
+        for n in filling:
+            counts[n] = counts.get(n, 0) - times
             if not counts[n]:
                 del counts[n]
 
@@ -195,19 +195,16 @@ def _search(histogram: dict[int, int], capacity: int, most: int) -> list[tuple[t
             open_choices.pop()
             if not path:
                 return None
-            last, times = path.pop()
-            use(last, -times)
-            waste += times * (capacity - sum(last))
+            last = path.pop()
+            use(last, -1)
+            waste += capacity - sum(last)
             filling = next(open_choices[-1], None)
-        lost = capacity - sum(filling)
-        times = min(counts[n] // c for n, c in Counter(filling).items())
-        times = max(1, min(times, waste // lost if lost else times) - ONE_BY_ONE)
-        use(filling, times)
-        waste -= times * lost
-        path.append((filling, times))
+        use(filling, 1)
+        waste -= capacity - sum(filling)
+        path.append(filling)
         if not counts:
             return path
-        state = frozenset(counts.items())
+        state = hash(frozenset(counts.items()))
         # the same pieces were left before, with as much to waste
         known = seen.get(state, -1) >= waste
         seen[state] = max(waste, seen.get(state, -1))
@@ -226,8 +223,19 @@ def plan(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...]
             best, fewest = found, sequences
         if fewest <= least:
             return best
-    while fewest > least and (found := _search(histogram, capacity, fewest - 1)):
-        best, fewest = found, sum(times for _, times in found)
+    # the last sequences are searched again; all of them if there are few
+    kept, late, size = list(best), Counter(), 0
+    while kept and size < LAST:
+        filling, times = kept.pop()
+        part = min(times, LAST - size)
+        if part < times:
+            kept.append((filling, times - part))
+        size += part
+        for n in filling:
+            late[n] += part
+    while fewest > least and (found := _search(late, capacity, size - 1)):
+        fewest, size = fewest - size + len(found), len(found)
+        best = [*kept, *((filling, 1) for filling in found)]
     return best
 
 
