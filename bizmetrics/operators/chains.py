@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from .. import session
 
 
-def follow_to_root(owner: DataFrame, node: str = "node", parent: str = "owner",
-                   max_passes: int = 64) -> DataFrame:
+def follow_to_root(owner: DataFrame, node: str = "node", parent: str = "owner") -> DataFrame:
     """For each node with an owner: the last node of its chain and the steps taken.
 
     ``owner`` holds one row per node with its (non-NULL) owner.  Returns
@@ -34,9 +33,7 @@ def follow_to_root(owner: DataFrame, node: str = "node", parent: str = "owner",
     state = edges.select("n", F.col("o").alias("p"), F.lit(1).cast("long").alias("d"))
     state = _mark(state, edges).checkpoint()
     open_count = state.where(~F.col("done")).count()
-    for _ in range(max_passes):
-        if open_count == 0:
-            break
+    while open_count:
         jump = state.select(F.col("n").alias("_jn"), F.col("p").alias("_jp"), F.col("d").alias("_jd"))
         stepped = state.join(jump, (state["p"] == jump["_jn"]) & ~state["done"], "left").select(
             "n",
