@@ -40,6 +40,11 @@ def day_of(ts: str | Column) -> Column:
     return F.to_date(_c(ts))
 
 
+def hour_start(ts: str | Column) -> Column:
+    """A timestamp_ntz without its minutes and seconds."""
+    return F.to_date(_c(ts)).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(_c(ts)))
+
+
 def month_start(d: str | Column) -> Column:
     return F.trunc(_c(d), "month")
 

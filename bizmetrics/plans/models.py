@@ -119,6 +119,8 @@ def baseline_flat_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_features(gamers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per player; ``tenure_days`` runs to the latest registration in the table."""
+    latest = gamers.agg(F.max(F.to_date("registered_at")).alias("latest"))  # one row
     valid = purchases.where(F.col("amount").isNotNull() & (F.col("amount") > 0))
     buying = valid.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("purchases"),
@@ -126,12 +128,12 @@ def player_features(gamers: DataFrame, purchases: DataFrame) -> DataFrame:
         F.count_distinct("item_code").alias("items"),
         F.avg(F.col("seller_id").isNotNull().cast("double")).alias("traded_share"),
     )
-    df = gamers.join(buying, "player_id", "left").withColumns({
+    df = gamers.join(buying, "player_id", "left").crossJoin(F.broadcast(latest)).withColumns({
         "purchases": F.log1p(F.coalesce("purchases", F.lit(0)).cast("double")),
         "amount": F.log1p(F.coalesce("amount", F.lit(0.0))),
         "items": F.coalesce("items", F.lit(0)).cast("double"),
         "traded_share": F.coalesce("traded_share", F.lit(0.0)),
-        "tenure_days": F.datediff(F.lit("2023-04-01").cast("date"), F.to_date("registered_at")).cast("double"),
+        "tenure_days": F.datediff("latest", F.to_date("registered_at")).cast("double"),
         "label": F.col("payer").cast("double"),
     })
     return df.fillna("unknown", subset=["race", "char_class", "gender", "server"])
@@ -157,6 +159,10 @@ def payer_propensity_model(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- startup closure
 
 
+#: Statuses that end a startup's life on its own; operating ones may still close.
+FINAL_STATUSES = ["acquired", "closed", "ipo"]
+
+
 def startup_features(spark: SparkSession, root: str) -> DataFrame:
     companies = funding.company_table(spark, root)
     rounds = funding.clean_rounds(spark, root).groupBy("company_id").agg(
@@ -194,10 +200,9 @@ def startup_outcome_pipeline() -> Pipeline:
 
 
 def startup_outcome_model(spark: SparkSession, root: str) -> DataFrame:
-    """Learn closure from companies with a known outcome; score the operating ones."""
+    """Learn from startups with a final outcome which ones close, and score the operating ones."""
     df = _materialised(startup_features(spark, root))
-    known = df.where(F.col("status").isin(funding.KNOWN_STATUSES))
-    model = startup_outcome_pipeline().fit(known)
+    model = startup_outcome_pipeline().fit(df.where(F.col("status").isin(FINAL_STATUSES)))
     scored = model.transform(df.where(F.col("status") == "operating"))
     return scored.select("company_id", "category", "country",
                          vector_to_array("probability")[1].alias("close_score"))

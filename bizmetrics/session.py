@@ -52,8 +52,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and read it back.
 
     Cuts the lineage, so that several consumers read the rows instead of
-    computing them again, and a lost executor costs only a read.
+    computing them again, and a lost executor costs only a read.  The table is
+    deleted when the application ends.
     """
     path = os.path.join(fresh_dir(df.sparkSession, job), "table")
     df.write.parquet(path)
+    sc = df.sparkSession.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(os.path.dirname(path))
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.schema(df.schema).parquet(path)

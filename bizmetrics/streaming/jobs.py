@@ -16,16 +16,12 @@ to run continuously instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions import text
+from ..functions import dates, text
 from ..sources import SCHEMAS
 
 EXTREME_AMOUNT = 100000.0
@@ -182,97 +178,47 @@ def run_daily_active_users(spark: SparkSession, source: str, table: str, checkpo
 
 # ---------------------------------------------------------------- live hourly revenue
 
-_ORDER_STATE = "updated_at timestamp_ntz, revenue double, status string, ordered_at timestamp_ntz"
-_DELTAS = "order_id long, hour timestamp_ntz, orders long, revenue decimal(38,10)"
+#: An order's version, with its parts in the order in which versions are compared.
+_VERSION = "updated_at: timestamp_ntz, revenue: double, status: string, user_id: bigint, ordered_at: timestamp_ntz"
 
 
-def _has_revenue(rev) -> bool:
-    return rev is not None and rev == rev  # NaN is the only value unequal to itself
+def hourly_revenue(versions: DataFrame) -> DataFrame:
+    """``day, hour, orders, revenue`` of the paid orders among ``day, order_id, version``.
 
-
-def _version_key(version: tuple) -> tuple:
-    """Order of versions: later update, then a known revenue, larger revenue, status."""
-    updated_at, rev, status, _ = version
-    has = _has_revenue(rev)
-    return (pd.Timestamp(updated_at), has, float(rev) if has else 0.0, status or "")
-
-
-def _paid(version: tuple) -> bool:
-    return version[2] == "paid" and _has_revenue(version[1])
-
-
-def _hour(version: tuple):
-    return pd.Timestamp(version[3]).to_pydatetime().replace(minute=0, second=0, microsecond=0)
-
-
-def _money(value) -> Decimal:
-    # exact decimal deltas, so cancelled orders sum back to exactly zero
-    return Decimal(repr(float(value))).quantize(Decimal("1e-10"))
-
-
-def _order_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each order's current version; emit hourly deltas when it changes.
-
-    A version is the tuple (updated_at, revenue, status, ordered_at).  Rows
-    are read column-wise, since building a dict or frame per row costs far
-    more than the comparison itself.
+    Only an order's latest version counts, and only if it was ordered on that
+    day.  A day whose orders have all left it keeps an hour with no orders.
     """
-    (order_id,) = key
-    old = tuple(state.get) if state.exists else None
-    best, best_key = old, (_version_key(old) if old is not None else None)
-    for pdf in batches:
-        for version in zip(pdf["updated_at"].tolist(), pdf["revenue"].tolist(),
-                           pdf["status"].tolist(), pdf["ordered_at"].tolist()):
-            k = _version_key(version)
-            if best is None or k > best_key:
-                best, best_key = version, k
-    if best is old:
-        return
-    updated_at, rev, status, ordered_at = best
-    state.update((
-        pd.Timestamp(updated_at).to_pydatetime(),
-        float(rev) if _has_revenue(rev) else None,
-        status,
-        pd.Timestamp(ordered_at).to_pydatetime(),
-    ))
-    hours, counts, amounts = [], [], []
-    if old is not None and _paid(old):
-        hours.append(_hour(old))
-        counts.append(-1)
-        amounts.append(-_money(old[1]))
-    if _paid(best):
-        hours.append(_hour(best))
-        counts.append(1)
-        amounts.append(_money(best[1]))
-    if hours:
-        yield pd.DataFrame({"order_id": [order_id] * len(hours), "hour": hours,
-                            "orders": counts, "revenue": amounts})
+    latest = versions.groupBy("day", "order_id").agg(F.max("version").alias("v")).select("day", "v.*")
+    here = F.to_date("ordered_at") == F.col("day")
+    paid = here & (F.col("status") == "paid") & F.col("revenue").isNotNull()
+    hour = F.when(here, dates.hour_start("ordered_at")).otherwise(F.col("day").cast("timestamp_ntz"))
+    return latest.groupBy("day", hour.alias("hour")).agg(
+        F.count_if(paid).alias("orders"), F.coalesce(F.sum(F.when(paid, F.col("revenue"))), F.lit(0.0)).alias("revenue")
+    )
 
 
 def run_live_hourly_revenue(spark: SparkSession, source: str, table: str, checkpoint: str,
                             trigger: dict | None = None, files_per_batch: int | None = None):
     """Keep ``table`` (hour, orders, revenue) equal to the paid current versions.
 
-    Each order's current version lives in streaming state.  A new version
-    emits a negative delta for the hour it leaves and a positive one for
-    the hour it enters.  Each batch's deltas are stored by hour, and the days
-    that it touches are summed anew from them; other days are not read.
+    Streaming state holds each order's latest version and the days that it was
+    ever placed on.  A changed order is stored with all these days, so that a
+    day which it has left learns of it.  Then the days that the batch touches
+    are summed anew; other days are not read.
     """
-    stored = f"{table}_deltas"
-    orders = read_feed(spark, source, "web_orders", files_per_batch).select(
-        "order_id", "updated_at", "revenue", F.lower(F.trim("status")).alias("status"), "ordered_at"
-    )
-    changes = orders.groupBy("order_id").applyInPandasWithState(
-        _order_deltas, _DELTAS, _ORDER_STATE, "append", GroupStateTimeout.NoTimeout
+    stored = f"{table}_versions"
+    names = [part.split(":")[0] for part in _VERSION.split(", ")]
+    orders = read_feed(spark, source, "web_orders", files_per_batch).withColumn("status", F.lower(F.trim("status")))
+    latest = orders.select("order_id", F.struct(*names).alias("version")).groupBy("order_id").agg(
+        F.max("version").alias("version"), F.collect_set(F.to_date("version.ordered_at")).alias("days")
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sums = [F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,10)").alias("revenue")]
-        hours = batch.groupBy("hour").agg(*sums).withColumn("day", F.to_date("hour"))
-        days = _store_by_day(spark, hours, stored, batch_id)
+        changed = batch.select("order_id", "version", F.explode("days").alias("day"))
+        days = _store_by_day(spark, changed, stored, batch_id)
         if days:
-            changes = _read_days(spark, stored, days, "hour timestamp_ntz, orders bigint, revenue decimal(38,10)")
-            _replace_days(changes.groupBy("day", "hour").agg(*sums), table)
+            versions = _read_days(spark, stored, days, f"order_id bigint, version struct<{_VERSION}>")
+            _replace_days(hourly_revenue(versions), table)
 
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(update)
+    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(update)
     return _run(writer, trigger, "live_hourly_revenue")

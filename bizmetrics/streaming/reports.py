@@ -42,9 +42,7 @@ def live_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
     """Hours that hold paid orders in the current state."""
-    return spark.read.parquet(path).where(F.col("orders") > 0).select(
-        "hour", "orders", F.col("revenue").cast("double").alias("revenue")
-    )
+    return spark.read.parquet(path).where(F.col("orders") > 0).select("hour", "orders", "revenue")
 
 
 QUERIES = [

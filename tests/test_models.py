@@ -60,7 +60,7 @@ def test_startup_outcome_scores_every_operating_company(spark, root):
 
 
 def test_startup_closure_ranks_held_out_companies(spark, root):
-    df = models.startup_features(spark, root).where(F.col("status").isin(funding.KNOWN_STATUSES))
+    df = models.startup_features(spark, root).where(F.col("status").isin(models.FINAL_STATUSES))
     df = df.withColumn("_held", (F.xxhash64("company_id") % 5) == 0)
     model = models.startup_outcome_pipeline().fit(df.where(~F.col("_held")))
     held = model.transform(df.where("_held")).select(

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
 
 from bizmetrics.operators import tables as versioned
-from bizmetrics.plans import funding, game, marketing
+from bizmetrics.plans import experiments, funding, game, marketing
 from bizmetrics.plans import property as prop
+from bizmetrics.sources import SCHEMAS
+from bizmetrics.streaming import jobs
+from bizmetrics.streaming import reports as stream_reports
 from tables import day, ts, write_tables
 
 
@@ -209,3 +213,41 @@ def test_session_depth_and_durations(spark, scratch_dir):
     bins = marketing.session_duration_histogram(spark, root).orderBy("bin").collect()
     assert [tuple(r)[1:5] for r in bins] == [(0, 0, 1, 1), (1, 1, 2, 0), (2, 2, 4, 0), (3, 4, 8, 2)]
     assert sum(r.share for r in bins) == pytest.approx(1)
+
+
+def test_device_study_with_known_answers(spark, scratch_dir):
+    revenue = {1: 10.0, 2: 30.0, 3: 0.0, 4: 20.0, 5: 900.0}
+    devices = [(1, "iPhone"), (2, "Android"), (3, "PC"), (4, "Mac"), (5, "PC"), (5, "iPhone")]  # the last user is on both kinds
+    start = ts("2023-01-01 10:00:00")
+    visits = [dict(user_id=u, session_start=start.replace(minute=i), session_end=start.replace(hour=11), device=d, received_at=start)
+              for i, (u, d) in enumerate(devices)]
+    orders = [dict(order_id=u, user_id=u, ordered_at=start, updated_at=start, revenue=r, status="paid") for u, r in revenue.items() if r]
+    root = write_tables(spark, scratch_dir, {"site_visits": visits, "web_orders": orders})
+    found = {r.test: tuple(r)[1:] for r in experiments.device_ab_study(spark, root).collect()}
+    t, z, share = math.sqrt(0.5), 0.5 / math.sqrt(5 / 3), 0.5 / math.sqrt(0.75 * 0.25)
+    normal = lambda x: math.erfc(x / math.sqrt(2))
+    assert found == {
+        "welch": pytest.approx((2, 2, 20.0, 10.0, t, 1 - t / math.sqrt(2 + t * t)), rel=1e-4),  # two degrees of freedom
+        "mann_whitney": pytest.approx((2, 2, 20.0, 10.0, z, normal(z)), rel=1e-4),
+        "proportion": pytest.approx((2, 2, 1.0, 0.5, share, normal(share)), rel=1e-4),
+    }
+
+
+def test_live_revenue_follows_orders_to_other_days(spark, scratch_dir):
+    version = lambda order, at, updated, amount, status="paid": dict(
+        order_id=order, user_id=1, ordered_at=ts(at), updated_at=ts(updated), revenue=amount, status=status)
+    feed, table = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "hourly")
+    batches = [
+        [version(1, "2023-03-01 10:20:00", "2023-03-01 11:00:00", 5.0), version(2, "2023-03-02 09:59:59", "2023-03-02 10:00:00", 7.0)],
+        [version(1, "2023-03-03 08:00:00", "2023-03-03 09:00:00", 6.0)],  # moves and leaves its first day empty
+        [version(2, "2023-03-02 09:59:59", "2023-03-04 10:00:00", 7.0, "refunded"), version(3, "2023-03-03 08:30:00", "2023-03-04 10:00:00", None)],
+        [version(1, "2023-03-01 10:20:00", "2023-03-01 12:00:00", 99.0)],  # an old version that arrives late
+    ]
+    want = [{"2023-03-01 10:00:00": 5.0, "2023-03-02 09:00:00": 7.0}, {"2023-03-02 09:00:00": 7.0, "2023-03-03 08:00:00": 6.0},
+            {"2023-03-03 08:00:00": 6.0}, {"2023-03-03 08:00:00": 6.0}]
+    for k, (rows, hours) in enumerate(zip(batches, want)):
+        data = [tuple(r.get(f.name) for f in SCHEMAS["web_orders"].fields) for r in rows]
+        spark.createDataFrame(data, SCHEMAS["web_orders"]).write.parquet(os.path.join(feed, f"web_orders_{k}.parquet"))
+        jobs.run_live_hourly_revenue(spark, feed, table, os.path.join(scratch_dir, "checkpoint"))
+        found = stream_reports.read_hourly(spark, table).collect()
+        assert {str(r.hour): r.revenue for r in found} == hours and all(r.orders == 1 for r in found)
