@@ -9,7 +9,8 @@ import math
 import os
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 from pyarrow import fs
@@ -157,6 +158,18 @@ def test_repeated_keys_are_all_stored(spark, scratch_dir):
     assert sorted((r.doc_id, r.n_tokens) for r in found) == [(1, 2), (1, 3), (2, 2)]
 
 
+def text_score(tokens, counts, pairs, strength):
+    """log10 probability of a text, with pair counts rounded down to powers of two."""
+    total = sum(counts.values()) + len(counts) + 1
+    alone = [(counts[w] + 1) / total for w in tokens]
+    score = math.log10(alone[0])
+    for (first, second), p in zip(pairwise(tokens), alone[1:]):
+        seen = pairs[first, second]
+        seen = 1 << (seen.bit_length() - 1) if seen else 0
+        score += math.log10((seen + strength * p) / (counts[first] + strength))
+    return score
+
+
 def test_language_model(spark):
     rows, df = corpus(spark, 95)
     train = df.where(~ngram_lm.held_out(F.col("doc_id")))
@@ -167,11 +180,14 @@ def test_language_model(spark):
     scored = ngram_lm.score(df, model).collect()
     assert len(scored) == len(rows)
     texts = {k: t for k, t, _, _ in rows}
+    pairs = Counter(p for r in train.collect() for p in pairwise(words(r.text)))
     for r in scored:
         each = [counts[w] for w in words(texts[r.doc_id])]
         base = sum(math.log10((c + 1) / (model.tokens + model.distinct + 1)) for c in each)
         assert (r.n_tokens, r.n_known) == (len(each), sum(c > 0 for c in each)) and math.isclose(r.base_score, base, rel_tol=1e-9)
-        assert r.score < 0
+    # the filter's rare false hits can only raise a score
+    exact = [text_score(words(texts[r.doc_id]), counts, pairs, ngram_lm.STRENGTH) for r in scored]
+    assert all(r.score > x - 1e-6 for r, x in zip(scored, exact)) and math.isclose(sum(r.score for r in scored), sum(exact), rel_tol=1e-3)
     empty = ngram_lm.score(df.limit(2), ngram_lm.train(df.limit(0).select("text"))).collect()
     assert all(r.n_known == 0 and r.base_score == 0 for r in empty)
 
@@ -305,3 +321,32 @@ def test_bad_hosts_are_blocked_on_evidence(spark):
     found = {r.host: r.verdict for r in url_filters.judge_urls(df, {}).select("host", "verdict").distinct().collect()}
     assert {h for h, v in found.items() if v == "block"} >= {"bad0.spam.com", "bad1.spam.com", "bad2.spam.com"}
     assert found["once.fine.com"] == found["new.org"] == found["good0.fine.com"] == "allow"
+
+
+def test_host_shares_lean_on_their_domain(spark):
+    rng = random.Random(3)
+    odds = {"a.x.com": 0.9, "b.x.com": 0.8, "c.x.com": 0.7, "a.y.com": 0.1, "b.y.com": 0.0, "z.co.uk": 0.3, "q.z.co.uk": 0.5, "one.org": 1.0}
+    rows = [(h, rng.random() < p) for h, p in odds.items() for _ in range(rng.randint(3, 60))] + [("new.x.com", None), ("new.net", None), ("", None)]
+    levels = [lambda h: "", lambda h: "co.uk" if h.endswith("co.uk") else h.split(".")[-1], lambda h: ".".join(h.split(".")[-3 if h.endswith("co.uk") else -2 :]), lambda h: h]
+    hosts = {h for h, _ in rows}
+    bad, n = sum(b is True for _, b in rows), sum(b is not None for _, b in rows)
+    shares = {h: (bad + 1) / (n + 2) for h in hosts}
+    for level in levels[1:]:
+        pages = defaultdict(list)
+        for h, b in rows:
+            pages[level(h)] += [b] if b is not None else []
+        known = [x for x in pages.values() if x]
+        p, free = bad / n, len(known) - 1
+        between = sum(len(x) * (sum(x) / len(x) - p) ** 2 for x in known)
+        alike = (between / (p * (1 - p)) - free) / (n - sum(len(x) ** 2 for x in known) / n - free)
+        alike = min(max(alike, 0.001), 0.5)
+        pull = (1 - alike) / alike
+        shares = {h: (sum(pages[level(h)]) + pull * shares[h]) / (len(pages[level(h)]) + pull) for h in hosts}
+    found = {r.host: r for r in url_filters.host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    assert found.keys() == hosts
+    for h, r in found.items():
+        share, weight = shares[h], len(pages[h]) + pull
+        bound = max(0.0, share - url_filters.DEVIATIONS * math.sqrt(share * (1 - share) / (weight + 1)))
+        assert math.isclose(r.bad_share, share, rel_tol=1e-9) and math.isclose(r.lower_bound, bound, rel_tol=1e-9, abs_tol=1e-12)
+    judged = url_filters.judge_urls(spark.createDataFrame([(f"http://{h}/", b) for h, b in rows], "url string, bad boolean"), {})
+    assert all((r.verdict == "block") == (found[r.host].lower_bound > url_filters.MAX_BAD_SHARE) for r in judged.collect())
