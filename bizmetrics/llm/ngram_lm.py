@@ -190,8 +190,10 @@ def _counts_of(hashes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.n
     """Exact counts of the words in a table, 0 for others."""
     if not len(keys):
         return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    return np.where(keys[at] == hashes, counts[at], 0)
+    # a large table doesn't fit the processor's cache: each word is sought once, and in the table's order
+    words, places = np.unique(hashes, return_inverse=True)
+    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+    return np.where(keys[at] == words, counts[at], 0)[places]
 
 
 def _with_rare_counts(texts: DataFrame, model: Model) -> DataFrame:

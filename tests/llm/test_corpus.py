@@ -227,6 +227,17 @@ def test_a_pair_seen_once_counts(spark):
     assert scores[1] > scores[2] + 3
 
 
+def test_each_word_of_a_block_is_sought_once_and_in_order(monkeypatch):
+    sought, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda table, words: sought.append(words.tolist()) or search(table, words))
+    keys, counts = np.array([2, 5, 9, 2**63 + 1], np.uint64), np.array([7, 1, 3, 4])
+    hashes = np.array([9, 2, 6, 9, 2**63 + 1, 2, 1, 2**64 - 1, 9], np.uint64)
+    assert ngram_lm._counts_of(hashes, keys, counts).tolist() == [3, 7, 0, 3, 4, 7, 0, 0, 3]
+    assert sought == [[1, 2, 6, 9, 2**63 + 1, 2**64 - 1]]
+    assert ngram_lm._counts_of(hashes[:0], keys, counts).tolist() == []
+    assert ngram_lm._counts_of(hashes[:2], keys[:0], counts[:0]).tolist() == [0, 0]
+
+
 def test_scores_do_not_depend_on_the_size_of_the_word_table(spark):
     _, df = corpus(spark, 10)
     found = []
