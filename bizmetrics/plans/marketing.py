robot_traffic: sort sessions once when their copies merge

Symptom: Merging copies of sessions spills to disk as soon as an input split is larger than a task's memory.
Evidence: Labels are texts, whose maximum Spark finds by sorting. It sorted each whole split before the shuffle and each partition after it. With 29 million sessions, the first sort spilled 668 of the report's 886 MB (from Spark's event log, six tasks in a 3.6 GB heap).
Fix: Sessions are shuffled by user and start first, then sorted and merged. Copies are few, so merging them before the shuffle saved hardly any rows. Memory now depends on the number of shuffle partitions, not on the size of a split. All reports on sessions share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 835 -> 936 s, shuffle 2.12 -> 1.74 GB, spill 0.09 -> 0.00 GB, read 2.35 -> 2.33 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 940 -> 168 MB; at 6 GB of input CPU 3377 -> 3368 s, shuffle 12.98 -> 10.47 GB, spill 1.15 -> 0.00 GB, read 14.80 -> 14.80 GB, longest task 136 -> 18 s, peak JVM execution memory of a task 1846 -> 369 MB; with hot keys, at 1 GB of input CPU 871 -> 930 s, shuffle 2.06 -> 1.68 GB, spill 0.09 -> 0.00 GB, read 2.24 -> 2.23 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -48,7 +48,8 @@ def merge_sessions(visits: DataFrame) -> DataFrame:
     Each column takes its largest non-NULL value across copies, so the
     result does not depend on which copy arrived first.
     """
-    v = normalise_visits(visits)
+    # copies are few, so combining them before the shuffle would only sort every row once more
+    v = normalise_visits(visits).repartition("user_id", "session_start")
     merged = v.groupBy("user_id", "session_start").agg(
         F.max("session_end").alias("session_end"),
         *[F.max(c).alias(c) for c in LABELS],

@@ -68,6 +68,20 @@ def _sessions(user, starts, device="PC", channel="ads"):
                  session_end=ts(s), received_at=ts(s)) for s in starts]
 
 
+def test_copies_of_a_session_merge_with_one_sort(spark, scratch_dir):
+    start, other = ts("2019-05-01 10:00:00"), ts("2019-05-01 11:00:00")
+    copy = lambda user, begun, end, **labels: dict(user_id=user, session_start=begun, session_end=end, received_at=other, **labels)
+    visits = [copy(1, start, None, channel=" Ads", device="mac"), copy(1, start, start, channel=None, device="PC "), copy(1, other, start),
+              copy(None, start, other, region="x"), copy(None, start, other, region="y"), copy(None, None, other), copy(None, None, None)]
+    merged = marketing.sessions(spark, write_tables(spark, scratch_dir, {"site_visits": visits}))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    found = {(r.user_id, r.session_start): (r.duration_s, r.region, r.device, r.channel, r.copies, r.valid) for r in merged.collect()}
+    assert found == {
+        (1, start): (0, None, "pc", "ads", 2, True), (1, other): (-3600, None, None, None, 1, False),
+        (None, start): (3600, "y", None, None, 2, True), (None, None): (None, None, None, None, 2, False),
+    }
+
+
 def test_cohort_ltv_and_roi_payback(spark, scratch_dir):
     visits = _sessions(1, ["2019-01-10 10:00:00"]) + _sessions(2, ["2019-01-12 10:00:00"])
     visits += _sessions(3, ["2019-03-31 10:00:00"], channel="organic")  # sets as_of
