robot_traffic: keep sessions in place when medians are taken per channel

Symptom: The median length per channel sorts all sessions of a channel in one task, which spills and doesn't get faster with more machines.
Evidence: Sessions are joined to bounds around their channel's median. Spark plans this join before it knows how few bounds there are, and so shuffles every session by channel; a higher limit for broadcasts (64 MB) doesn't change that. With 29 million sessions this spilled 218 MB, and a task held 419 MB (from Spark's event log, six tasks in a 3.6 GB heap).
Fix: quantiles.summarise can write the bounds first (write_bounds). Spark then knows their size when it plans the join, and broadcasts them if they are small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 835 -> 936 s, shuffle 2.12 -> 1.74 GB, spill 0.09 -> 0.00 GB, read 2.35 -> 2.33 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 940 -> 168 MB; at 6 GB of input CPU 3377 -> 3368 s, shuffle 12.98 -> 10.47 GB, spill 1.15 -> 0.00 GB, read 14.80 -> 14.80 GB, longest task 136 -> 18 s, peak JVM execution memory of a task 1846 -> 369 MB; with hot keys, at 1 GB of input CPU 871 -> 930 s, shuffle 2.06 -> 1.68 GB, spill 0.09 -> 0.00 GB, read 2.24 -> 2.23 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import session
+
 
 def exact(col: str | Column, p: float) -> Column:
     """Exact, linearly interpolated quantile of a column with few distinct values, as an aggregate."""
@@ -53,8 +55,6 @@ def ranked_exact(
     values are skipped and a group without values is absent.  Groups are
     carried as one struct key, so NULL group values match each other.
     """
-    from .. import session
-
     by = list(by)
     spark = df.sparkSession
     session.ensure_checkpoint_dir(spark)
@@ -132,12 +132,19 @@ def _interpolated(near: str, p: float) -> str:
     return f"CASE WHEN {near}.n > 0 THEN CASE WHEN {part} = 0 THEN {low} ELSE {low} + ({high} - {low}) * {part} END END"
 
 
-def summarise(df: DataFrame, by: Sequence[str], **columns: Column | tuple[str | Column, float]) -> DataFrame:
+def summarise(
+    df: DataFrame, by: Sequence[str], write_bounds: bool = False, **columns: Column | tuple[str | Column, float]
+) -> DataFrame:
     """Group ``df`` and return ``by`` and the named columns, in the order given.
 
     A column is an aggregate, or ``(value, p)`` for an exact interpolated
     quantile.  Quantiles skip NULL values and are NULL for a group without
     any.  Without ``by`` the result is one row.
+
+    ``write_bounds`` writes the groups' bounds before the rows are joined to
+    them.  Spark then knows their size, and broadcasts those of a few large
+    groups instead of sorting each group's rows in one task.  It suits a ``df``
+    that is read from a table, as its plan runs twice.
     """
     by = list(by)
     wanted = {name: c for name, c in columns.items() if isinstance(c, tuple)}
@@ -156,6 +163,8 @@ def summarise(df: DataFrame, by: Sequence[str], **columns: Column | tuple[str |
     first = [F.percentile_approx(v, near_ranks[source], ACCURACY).alias(f"_b{number[source]}") for source, v in sources.items()]
     kept = [c.alias(name) for name, c in columns.items() if name not in wanted]
     groups = df.groupBy(group).agg(*first, *kept) if by else df.agg(*first, *kept)  # also an empty table gives a row
+    if write_bounds:
+        groups = session.written(groups, "bounds")
 
     rows = df.select(group, *(v.alias(f"_v{number[source]}") for source, v in sources.items()))
     near = [F.expr(_around(*bounds[name])).alias(f"_n{k}") for k, name in enumerate(wanted)]

@@ -677,7 +677,7 @@ def robot_traffic(spark: SparkSession, root: str) -> DataFrame:
     marked = sess.join(robots, "user_id", "left").withColumn("robot", F.coalesce("robot", F.lit(False)))
     marked.where(~F.col("robot")).drop("robot").write.parquet(f"{out}/sessions")
     found = quantiles.summarise(
-        marked, ["channel"],
+        marked, ["channel"], write_bounds=True,
         sessions=F.count("*"),
         robot_sessions=F.count_if("robot"),
         robot_share=F.count_if("robot") / F.count("*"),

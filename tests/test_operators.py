@@ -202,6 +202,20 @@ def test_summarise_matches_sorted_values(spark):
     assert [tuple(r) for r in quantiles.summarise(df, [], mid=("w", 0.5)).collect()] == [(np.median(everything),)]
 
 
+def test_rows_of_a_few_groups_are_not_shuffled_to_their_bounds(spark, scratch_dir):
+    rows = [(g, float(i % 7) if i % 5 else None) for i in range(300) for g in ("a", "a", "b", None)] + [("c", None)]
+    spark.createDataFrame(rows, "g string, v double").write.parquet(f"{scratch_dir}/table")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # small, so that the table itself is never broadcast
+    try:
+        df = spark.read.parquet(f"{scratch_dir}/table")
+        plain, quick = (quantiles.summarise(df, ["g"], write_bounds=w, n=F.count("*"), mid=("v", 0.5)) for w in (False, True))
+        assert sorted(map(str, plain.collect())) == sorted(map(str, quick.collect())) and quick.count() == 4
+        plan = quick._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("accuracy", [10, 1000])
 def test_summarise_is_exact_beyond_the_sketch(spark, monkeypatch, accuracy):
     """Groups with far more values than the sketch keeps, and one value with a third of a group."""
