@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bizmetrics.operators import tables as versioned
 from bizmetrics.plans import experiments, funding, game, marketing
@@ -98,6 +99,22 @@ def test_cohort_ltv_and_roi_payback(spark, scratch_dir):
     assert {r.payback_age for r in roi} == {2}
 
 
+def test_dashboard_finds_first_visits_once(spark, scratch_dir, monkeypatch):
+    visits = _sessions(1, ["2019-05-01 10:00:00", "2019-05-01 12:00:00", "2019-05-02 10:00:00"]) + _sessions(2, ["2019-05-02 10:00:00"], channel=None)
+    visits += _sessions(None, ["2019-05-02 09:00:00"])  # new, but not known to be active
+    order = lambda number, user: dict(order_id=number, user_id=user, ordered_at=ts("2019-05-02 11:00:00"), revenue=5.0, status="paid", updated_at=ts("2019-05-02 11:00:00"))
+    costs = [dict(campaign_id=1, day=day("2019-05-03"), channel=" ADS", costs=7.0)]
+    root = write_tables(spark, scratch_dir, {"site_visits": visits + visits[:2], "web_orders": [order(1, 1), order(2, 9), order(3, None)], "ad_costs": costs})
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: plans.append(self._df._jdf.queryExecution().optimizedPlan().toString()) or write(self, *a, **b))
+    found = sorted(tuple(r) for r in marketing.marketing_dashboard(spark, root).collect())
+    assert found == [
+        (day("2019-05-01"), "ads", 1, 1, 0, 0.0, 0.0), (day("2019-05-02"), "ads", 1, 1, 1, 5.0, 0.0),
+        (day("2019-05-02"), "unknown", 1, 1, 2, 10.0, 0.0), (day("2019-05-03"), "ads", 0, 0, 0, 0.0, 7.0),
+    ]
+    assert sum(plan.count("min(start") for plan in plans) == 1
+
+
 def test_conversion_funnel_needs_strict_order(spark, scratch_dir):
     visits = _sessions(1, ["2019-05-01 10:00:00", "2019-05-01 10:10:00"])
     visits += _sessions(2, ["2019-05-01 10:00:00", "2019-05-01 10:30:00"])
