@@ -38,6 +38,8 @@ FREQUENT = 1 << 22
 BITS, PROBES, FILTER_BYTES = 10, 4, 256 << 20
 #: The filter is built in segments of this many bits; a pair stays within one.
 SEGMENT = 1 << 20
+#: Segments that a task fills.
+TASK_SEGMENTS = 4
 #: Tokens that a task counts at once, and that it scores at once.
 COUNT_BLOCK, SCORE_BLOCK = 1 << 19, 1 << 17
 
@@ -154,7 +156,8 @@ def build_filter(pairs: DataFrame, part: int = 0, parts: int = 1) -> CountFilter
         for own, bits in parts.items():
             yield pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["segment", "bits"])
 
-    table = kept.repartition(segments, segment).mapInArrow(fill, "segment int, bits binary").toArrow()
+    tasks = -(-segments // TASK_SEGMENTS)
+    table = kept.repartitionById(tasks, segment % tasks).mapInArrow(fill, "segment int, bits binary").toArrow()
     bits = np.zeros(segments * SEGMENT // 8, np.uint8)
     for own, part in zip(table["segment"].to_pylist(), table["bits"].to_pylist()):
         bits[own * SEGMENT // 8 : (own + 1) * SEGMENT // 8] |= np.frombuffer(part, np.uint8)

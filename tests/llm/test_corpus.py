@@ -220,6 +220,16 @@ def test_filter_never_understates_a_count(spark):
     assert (split >= floor).all() and (split == floor).mean() > 0.95
 
 
+def test_tasks_fill_several_segments_each(spark, monkeypatch):
+    pairs = spark.range(20_000).select(F.xxhash64("id").alias("key"), F.lit(1 << 20).alias("n"))
+    tasks, run = [], type(pairs).mapInArrow
+    monkeypatch.setattr(type(pairs), "mapInArrow", lambda self, *a, **b: tasks.append(self.rdd.getNumPartitions()) or run(self, *a, **b))
+    built = ngram_lm.build_filter(pairs)
+    assert len(built.bits) * 8 == 5 * ngram_lm.SEGMENT and tasks == [2]
+    keys = np.array([r.key for r in pairs.collect()]).view(np.uint64)
+    assert (built.counts(keys) >= 1 << 20).all() and (built.counts(keys + np.uint64(1)) > 0).mean() < 0.1
+
+
 def test_a_pair_seen_once_counts(spark):
     df = spark.createDataFrame([(1, "a b c d e f g h"), (2, "h g f e d c b a")], "doc_id bigint, text string")
     model = ngram_lm.train(df.where("doc_id = 1").select("text"))
